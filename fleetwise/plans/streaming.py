@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
+
+from fleetwise.operators.features import spike_threshold
 from fleetwise.session import scratch_path
-from fleetwise.streaming import daily_summary, ingest
+from fleetwise.streaming import daily_summary, ingest, risk_scoring
 from fleetwise.streaming.source import reading_stream
 
 
@@ -66,3 +70,22 @@ SELECT aircraft_id, reading_date, count(*)::BIGINT AS readings, avg(egt) AS avg_
        avg(oil) AS avg_oil_pressure, sum(anomaly_flag)::BIGINT AS anomalies
 FROM r GROUP BY aircraft_id, reading_date
 """
+
+
+def streaming_risk_scoring(spark: SparkSession, data_dir: str, root: str | None = None,
+                           checkpoint_path: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Score readings as they arrive with the trained weighted classifier
+    (saved, then loaded for the run) and keep each aircraft's risk current;
+    the vibration spike threshold comes from the training readings."""
+    from fleetwise.plans import model as model_jobs
+
+    base = scratch_path(spark, "streaming_risk_scoring")
+    path = model_jobs.save_weighted_model(spark, data_dir, model_path or f"{base}/model")
+    trained = PipelineModel.load(path)
+    train = model_jobs.split_features(spark, data_dir).filter(~F.col("is_test"))
+    threshold = spike_threshold(train).first()["_spike_thr"]
+    table_root = root or f"{base}/state"
+    q = risk_scoring.start_risk_scoring(reading_stream(spark, data_dir), trained, float(threshold), table_root,
+                                        checkpoint_path or f"{base}/checkpoint")
+    q.awaitTermination()
+    return risk_scoring.current_risk(spark, table_root)
