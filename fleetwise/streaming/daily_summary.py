@@ -126,14 +126,14 @@ def on_time_readings(stream: DataFrame, due_after_days: int = 3, allowed_disorde
 
 
 def start_daily_summary(stream: DataFrame, root: str, checkpoint_path: str, due_after_days: int = 3,
-                        allowed_disorder: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+                        allowed_disorder: str = "1 hour", available_now: bool = True,
+                        processing_time: str = "1 second") -> StreamingQuery:
     """Maintain the finished-day table under ``root/out``."""
     disorder_ms = _disorder_ms(stream.sparkSession, allowed_disorder)
     writer = (on_time_readings(stream, due_after_days, allowed_disorder).writeStream
               .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, root, disorder_ms))
               .option("checkpointLocation", checkpoint_path))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
