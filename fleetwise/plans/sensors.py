@@ -27,6 +27,7 @@ def write_feature_table(features_df: DataFrame, path: str) -> DataFrame:
     restart from the written files if an executor is lost.
     """
     features_df.write.mode("overwrite").parquet(path)
+    features.release(features_df)
     return features_df.sparkSession.read.parquet(path)
 
 
