@@ -167,3 +167,8 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Mapping[str, str]) ->
              .select(F.lit(name).alias("table_name"), "key_value", "occurrences"))
         out = v if out is None else out.unionByName(v)
     return out
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Sorted distinct values of a column, null first."""
+    return df.select(column).distinct().orderBy(F.asc_nulls_first(column))

@@ -93,6 +93,12 @@ def rank_descending(df: DataFrame, value: str, key: str, lo: float = 0.0, hi: fl
             .drop("_b", "_off"))
 
 
+def risk_table(summary: DataFrame, n: int | None = None) -> DataFrame:
+    """Risk rows in aircraft order; the first ``n`` if given (a top-k)."""
+    ordered = summary.orderBy("aircraft_id")
+    return ordered.limit(n) if n is not None else ordered
+
+
 def risk_ranking(summary: DataFrame, k: int | None = None) -> DataFrame:
     """Aircraft by mean risk score, highest first; the first ``k`` if given."""
     ranked = rank_descending(summary.select("aircraft_id", "avg_risk_score"), "avg_risk_score", "aircraft_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwise.operators import cleaning
 from fleetwise.operators.merge import merge_work_orders
+from fleetwise.operators.profiling import distinct_values
 from fleetwise.plans import common
 from fleetwise.plans.common import CLEAN_AIRCRAFT_SQL
 from fleetwise.schemas import MAINTENANCE_TABLES, WORK_ORDERS_CLEAN
@@ -44,8 +45,7 @@ FROM parts_inventory
 
 def distinct_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct airframe conditions after cleaning, null first."""
-    return (common.aircraft(spark, data_dir).select("airframe_condition").distinct()
-            .orderBy(F.asc_nulls_first("airframe_condition")))
+    return distinct_values(common.aircraft(spark, data_dir), "airframe_condition")
 
 
 DISTINCT_CONDITIONS_SQL = f"""

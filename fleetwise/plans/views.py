@@ -11,6 +11,7 @@ from fleetwise.operators import views as ops
 from fleetwise.operators.views import mean_of
 from fleetwise.plans import common
 from fleetwise.plans.common import with_clean
+from fleetwise.sources.catalog import catalog_views, view_row_counts
 
 
 def kpi_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,8 +172,9 @@ VIEW_NAMES = ("vw_work_order_kpi", "vw_aircraft_risk_summary", "vw_delay_analysi
 
 
 def publish_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create or replace the three KPI views for SQL users and report each
-    view's row count; rerunning leaves the same views."""
+    """Create or replace the three KPI views for SQL users, take the ten-row
+    sample of the KPI view as a check, and report each view's row count;
+    rerunning leaves the same views."""
     wo = common.work_orders(spark, data_dir)
     ac = common.aircraft(spark, data_dir)
     tech = common.technicians(spark, data_dir)
@@ -181,14 +183,9 @@ def publish_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
         "vw_aircraft_risk_summary": ops.aircraft_risk_summary(ac, wo),
         "vw_delay_analysis": ops.delay_analysis(wo),
     }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    counts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("view_name"), "row_count") for name in views]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    catalog_views(spark, views)
+    kpi_view_sample(spark).collect()
+    return view_row_counts(spark, views)
 
 
 def kpi_view_sample(spark: SparkSession, n: int = 10) -> DataFrame:

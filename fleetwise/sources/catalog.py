@@ -27,6 +27,13 @@ def save_tables(tables: Mapping[str, DataFrame], database: str, location: str |
         writer.saveAsTable(f"`{database}`.`{name}`")
 
 
+def catalog_tables(spark: SparkSession, database: str, tables: Mapping[str, DataFrame],
+                   location: str | None = None) -> None:
+    """Create the database if absent and store the tables in it."""
+    create_database(spark, database)
+    save_tables(tables, database, location)
+
+
 def load_raw_tables(spark: SparkSession, csv_paths: Mapping[str, str], database: str,
                     location: str | None = None) -> DataFrame:
     """Read each table's CSV with its declared schema (stopping on malformed
@@ -45,3 +52,13 @@ def catalog_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> None:
     """Create or replace named views for SQL users."""
     for name, df in views.items():
         df.createOrReplaceTempView(name)
+
+
+def view_row_counts(spark: SparkSession, names) -> DataFrame:
+    """One (view_name, row_count) row per named view or table."""
+    out = None
+    for name in names:
+        c = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("view_name"), "row_count")
+        out = c if out is None else out.unionByName(c)
+    return out

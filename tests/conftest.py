@@ -21,7 +21,10 @@ def data_root() -> str:
 
 
 def sf_dir(sf: str) -> str:
-    return os.path.join(data_root(), sf)
+    path = os.path.join(data_root(), sf)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {sf} tables under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
