@@ -79,6 +79,10 @@ FROM (SELECT DISTINCT * FROM sensor_flight_data)
 
 def with_clean(sql: str) -> str:
     """Prefix a statement with the cleaned tables as common table expressions
-    ``wo`` (work orders), ``ac`` (register) and ``rd`` (readings)."""
+    ``wo`` (work orders), ``ac`` (register) and ``rd`` (readings).  A
+    statement that starts with ``, name AS (...)`` adds further expressions
+    to the same list."""
+    body = sql.lstrip()
+    sep = " " if body.startswith(",") else "\n"
     return (f"WITH wo AS ({CLEAN_WORK_ORDERS_SQL}), ac AS ({CLEAN_AIRCRAFT_SQL}), "
-            f"rd AS ({DISTINCT_READINGS_SQL})\n{sql}")
+            f"rd AS ({DISTINCT_READINGS_SQL}){sep}{body}")

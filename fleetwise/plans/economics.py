@@ -56,7 +56,7 @@ SELECT open_year, aircraft_years, aog_events, aog_days, reactive_cost, proactive
        CAST(reactive_cost - proactive_cost AS DECIMAL(25,2)) AS net_benefit,
        12.0::DOUBLE * proactive_cost::DOUBLE / nullif(reactive_cost::DOUBLE, 0) AS payback_months
 FROM y
-""".replace("\n, sc", ", sc", 1))
+""")
 
 
 def sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ SELECT open_year, aog_day_cost, prevented_share, net_savings,
             WHEN 100.0::DOUBLE * net_savings / nullif(proactive_cost::DOUBLE, 0) < 100 THEN 'yellow'
             WHEN proactive_cost <> 0 THEN 'green' END AS band
 FROM n
-""".replace("\n, sc", ", sc", 1))
+""")
 
 
 def investment_recovery_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +98,4 @@ SELECT airline, aircraft, investment, 1.0::DOUBLE * react AS expected_saving,
        1.0::DOUBLE * react - investment::DOUBLE AS net_benefit,
        12.0::DOUBLE * investment::DOUBLE / nullif(1.0::DOUBLE * react, 0) AS payback_months
 FROM a
-""".replace("\n, sc", ", sc", 1))
+""")

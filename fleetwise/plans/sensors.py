@@ -48,7 +48,7 @@ SELECT sensor_record_id, aircraft_id, reading_date, egt_celsius, vibration_ips,
 FROM rd
 WINDOW w AS (PARTITION BY aircraft_id ORDER BY reading_date, sensor_record_id),
        w5 AS (PARTITION BY aircraft_id ORDER BY reading_date, sensor_record_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
-""".replace("\n, thr", ", thr", 1))
+""")
 
 
 def sorted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ SELECT sensor_record_id, aircraft_id, egt_celsius,
          AS egt_trend,
        CASE WHEN vibration_ips > (SELECT t FROM thr) THEN 1 ELSE 0 END AS vibration_spike, anomaly_flag
 FROM rd ORDER BY aircraft_id, reading_date, sensor_record_id LIMIT 10
-""".replace("\n, thr", ", thr", 1))
+""")
 
 
 def anomalies_by_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ c AS (SELECT split, count(*) FILTER (WHERE anomaly_flag = 0) AS negatives,
       SELECT 'all', count(*) FILTER (WHERE anomaly_flag = 0), count(*) FILTER (WHERE anomaly_flag = 1) FROM s)
 SELECT split, negatives::BIGINT AS negatives, positives::BIGINT AS positives,
        negatives::DOUBLE / nullif(positives::DOUBLE, 0) AS ratio FROM c
-""".replace("\n, s AS", ", s AS", 1))
+""")
 
 
 def stand_in_scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ _STAND_IN_TEST = _STAND_IN + f""", te AS (SELECT * FROM sp WHERE {_SPLIT} AND an
 
 
 def _sql(body: str, prefix: str = _STAND_IN) -> str:
-    return with_clean(prefix.lstrip("\n") + body).replace("\n, sc AS", ", sc AS", 1)
+    return with_clean(prefix + body)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ SELECT wo_type, count(*)::BIGINT AS job_count,
        sum(CAST(cost_overrun_pct AS DECIMAL(20,2)))::DOUBLE / count(cost_overrun_pct) AS avg_cost_overrun_pct,
        CAST(sum(total_cost_inr) AS DECIMAL(27,2)) AS total_cost_inr
 FROM kpi GROUP BY wo_type
-""".replace("\n, kpi", ", kpi", 1))
+""")
 
 
 def aircraft_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ KPI_SAMPLE_SQL = with_clean(f"""
 , kpi AS ({_KPI_SELECT})
 SELECT work_order_id, wo_type, airline, total_cost_inr, cost_overrun_pct, technician_name, technician_grade
 FROM kpi ORDER BY work_order_id LIMIT 10
-""".replace("\n, kpi", ", kpi", 1))
+""")
 
 
 def delay_by_technician_grade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ SELECT technician_grade, count(*)::BIGINT AS job_count,
        sum(delay_days) / count(delay_days) AS avg_delay_days,
        sum(years_experience)::DOUBLE / count(years_experience) AS avg_years_experience
 FROM kpi GROUP BY technician_grade
-""".replace("\n, kpi", ", kpi", 1))
+""")
 
 # Airlines the slicer job selects when none are given.
 DEFAULT_AIRLINES = ("Zephyra Air", "Saranga Jet")
@@ -200,4 +200,4 @@ PUBLISH_KPI_VIEWS_SQL = with_clean(f"""
 SELECT 'vw_work_order_kpi' AS view_name, (SELECT count(*) FROM kpi)::BIGINT AS row_count
 UNION ALL SELECT 'vw_aircraft_risk_summary', (SELECT count(*) FROM risk)::BIGINT
 UNION ALL SELECT 'vw_delay_analysis', (SELECT count(*) FROM delays)::BIGINT
-""".replace("\n, kpi", ", kpi", 1))
+""")

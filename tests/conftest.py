@@ -12,6 +12,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from fleetwise.session import RECOMMENDED_CONF
+
 TABLES = ("aircraft_master", "parts_inventory", "technicians", "work_orders",
           "sensor_flight_data", "maintenance_standards")
 
@@ -32,10 +34,10 @@ def spark():
     builder = (SparkSession.builder.master("local[8]").appName("fleetwise-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.adaptive.enabled", "true")
                .config("spark.driver.memory", "8g")
                .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="fleetwise-wh-")))
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
