@@ -110,8 +110,8 @@ def fleet_health_overview(wo: DataFrame, ac: DataFrame) -> DataFrame:
     def cards(df: DataFrame, keys: list[Column]) -> DataFrame:
         return df.select(
             *keys,
-            (F.coalesce(F.col("_labour"), F.lit(0).cast(SUM_MONEY))
-             + F.coalesce(F.col("_overhead"), F.lit(0).cast(SUM_MONEY))).alias("total_mro_cost"),
+            (F.coalesce(F.col("_labour"), F.lit(0)).cast(SUM_MONEY)
+             + F.coalesce(F.col("_overhead"), F.lit(0)).cast(SUM_MONEY)).alias("total_mro_cost"),
             F.col("_aog").alias("aog_count"),
             F.try_divide(F.col("_delay_sum"), F.col("_delay_n").cast("double")).alias("avg_delay_days"),
             pct(F.col("_closed"), F.col("_jobs")).alias("closed_pct"),

@@ -46,7 +46,7 @@ def is_aog(wo_type: Column | None = None) -> Column:
 
 def total_cost(labour: Column, parts: Column, overhead: Column) -> Column:
     """Labour + parts + overhead, exact to the cent; null if any is null."""
-    return F.round(labour + parts + overhead, 2)
+    return (labour + parts + overhead).cast("decimal(17,2)")
 
 
 def overrun_pct(actual: Column, planned: Column) -> Column:
