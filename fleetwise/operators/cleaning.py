@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetwise.functions import cleaning as fc
 from fleetwise.schemas import MONEY
@@ -102,9 +103,13 @@ def clean_distinct_work_orders(raw: DataFrame) -> DataFrame:
 
 def clean_aircraft_master(raw: DataFrame) -> DataFrame:
     """Unified airframe condition case and check dates parsed from four
-    day-first text formats; everything else unchanged."""
+    day-first text formats; everything else unchanged.  Cleaning an already
+    clean register changes nothing (dates that are dates stay as they are)."""
+    dates = F.col("last_c_check_date")
+    if isinstance(raw.schema["last_c_check_date"].dataType, T.StringType):
+        dates = fc.parse_mixed_dates(dates)
     return raw.withColumns({
-        "last_c_check_date": fc.parse_mixed_dates("last_c_check_date"),
+        "last_c_check_date": dates,
         "airframe_condition": fc.normalize_case("airframe_condition"),
     })
 

@@ -238,3 +238,17 @@ def test_numeric_only_sum(spark):
                       {"parts_cost_inr": "-7"}, {"parts_cost_inr": "1.234"}])
     r = measures.numeric_only_sum(raw).first()
     assert (r.numeric_parts_total, r.numeric_rows, r.text_rows) == (Decimal("93.50"), 2, 2)
+
+
+def test_cleaning_register_and_parts_twice_changes_nothing(spark):
+    from conftest import sf_dir
+    from fleetwise.sources.tables import read_table
+    data = sf_dir("odd")
+    ac = cleaning.clean_aircraft_master(read_table(spark, data, "aircraft_master"))
+    again = cleaning.clean_aircraft_master(ac)
+    assert ac.exceptAll(again).count() == 0 and again.exceptAll(ac).count() == 0
+    conds = {r[0] for r in ac.select("airframe_condition").distinct().collect()}
+    assert conds <= {None, "Excellent", "Good", "Fair", "Poor"}
+    parts = cleaning.clean_parts_inventory(read_table(spark, data, "parts_inventory"))
+    assert parts.exceptAll(cleaning.clean_parts_inventory(parts)).count() == 0
+    assert parts.filter("unit_cost_usd is null or shelf_life_months is null").count() == 0
