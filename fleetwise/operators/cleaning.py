@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetwise.functions import cleaning as fc
-from fleetwise.schemas import MONEY
 
 SENSOR_MEASURES = (
     "flight_hours_at_reading",

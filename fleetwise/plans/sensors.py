@@ -51,9 +51,17 @@ WINDOW w AS (PARTITION BY aircraft_id ORDER BY reading_date, sensor_record_id),
 """)
 
 
-def sorted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten feature rows in aircraft and date order."""
-    return features.sorted_readings(feature_table(spark, data_dir), 10)
+def sorted_readings(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ten feature rows in aircraft and date order.
+
+    The ten rows are a top-k of the feature table; they are taken eagerly so
+    the persisted feature blocks can be released right away.
+    """
+    table = feature_table(spark, data_dir)
+    top = features.sorted_readings(table, n)
+    rows = top.collect()
+    features.release(table)
+    return spark.createDataFrame(rows, top.schema)
 
 
 SORTED_READINGS_SQL = with_clean("""
