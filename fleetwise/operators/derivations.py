@@ -34,10 +34,10 @@ def schedule_delay_days(actual: Column, min_days: Column, max_days: Column) -> C
 def schedule_delay(wo: DataFrame, standards: DataFrame) -> DataFrame:
     """Attach expected planned days and delay from each job type's range.
 
-    The standards table has one row per job type, so it is bounded by the
-    number of types and broadcast; jobs of unlisted types drop out.
+    The standards table has one row per job type; the planner broadcasts it
+    by its measured size.  Jobs of unlisted types drop out.
     """
-    std = F.broadcast(standards.select("wo_type", "min_days", "max_days"))
+    std = standards.select("wo_type", "min_days", "max_days")
     return (wo.join(std, "wo_type", "inner")
               .withColumn("expected_planned_days", planned_days(F.col("min_days"), F.col("max_days")))
               .withColumn("expected_delay_days",

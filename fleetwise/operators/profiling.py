@@ -4,6 +4,8 @@ summaries, a histogram, key audits and row counts.
 Each profile is one aggregate pass over its table (one ``count`` per column
 in a single ``agg``), reshaped with ``unpivot``; column names and types come
 from the schema, never from the data.  NaN counts as missing throughout.
+The tables joined back to profiles have one row per column, so they are
+bounded by the table's width and broadcast.
 """
 
 from __future__ import annotations

@@ -53,8 +53,8 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
         *[F.when(small, F.col("_max")).otherwise(F.col("_sketch")[len(probs) + i]).alias(f"_hi{i}")
           for i in range(len(probs))],
     )
-    # One row per group: bounded by the number of groups, so broadcast.
-    tagged = vals.join(F.broadcast(brackets), key)
+    # One row per group; the planner broadcasts it when the groups are few.
+    tagged = vals.join(brackets, key)
     below = tagged.groupBy(key).agg(
         *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(len(probs))])
     inside = (tagged
@@ -72,7 +72,7 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
                .withColumn("_k1", F.floor("_pos"))
                .withColumn("_k2", F.ceil("_pos")))
     w = Window.partitionBy(key, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (inside.join(F.broadcast(targets), [key, "_q"])
+    ranked = (inside.join(targets, [key, "_q"])
               .withColumn("_before", F.col("_below") + F.coalesce(F.sum("_cnt").over(w), F.lit(0))))
     hit1 = (F.col("_before") <= F.col("_k1")) & (F.col("_k1") < F.col("_before") + F.col("_cnt"))
     hit2 = (F.col("_before") <= F.col("_k2")) & (F.col("_k2") < F.col("_before") + F.col("_cnt"))
