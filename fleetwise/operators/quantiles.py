@@ -76,14 +76,18 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
               .withColumn("_before", F.col("_below") + F.coalesce(F.sum("_cnt").over(w), F.lit(0))))
     hit1 = (F.col("_before") <= F.col("_k1")) & (F.col("_k1") < F.col("_before") + F.col("_cnt"))
     hit2 = (F.col("_before") <= F.col("_k2")) & (F.col("_k2") < F.col("_before") + F.col("_cnt"))
-    picked = ranked.groupBy(key, "_q").agg(
-        F.max(F.when(hit1, F.col("_v"))).alias("_v1"),
-        F.max(F.when(hit2, F.col("_v"))).alias("_v2"),
-        F.first("_pos").alias("_pos"), F.first("_k1").alias("_k1"))
-    result = picked.withColumn(
-        "_qv", F.col("_v1") + (F.col("_pos") - F.col("_k1")) * (F.col("_v2") - F.col("_v1")))
-    return (result.groupBy(key).pivot("_q", list(range(len(probs)))).agg(F.first("_qv"))
-                  .select(key, *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))]))
+    # One aggregate per key picks, for every quantile, the values at the two
+    # ranks around its position.
+    picks = []
+    for i in range(len(probs)):
+        mine = F.col("_q") == F.lit(i)
+        picks += [F.max(F.when(mine & hit1, F.col("_v"))).alias(f"_v1_{i}"),
+                  F.max(F.when(mine & hit2, F.col("_v"))).alias(f"_v2_{i}"),
+                  F.max(F.when(mine, F.col("_pos") - F.col("_k1"))).alias(f"_frac_{i}")]
+    picked = ranked.groupBy(key).agg(*picks)
+    return picked.select(key, *[
+        (F.col(f"_v1_{i}") + F.col(f"_frac_{i}") * (F.col(f"_v2_{i}") - F.col(f"_v1_{i}"))).alias(f"q{i}")
+        for i in range(len(probs))])
 
 
 def approx_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float],
