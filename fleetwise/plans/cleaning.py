@@ -54,11 +54,12 @@ SELECT DISTINCT airframe_condition FROM ({CLEAN_AIRCRAFT_SQL}) ORDER BY airframe
 
 
 def write_clean_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each cleaned table as Parquet under ``out_dir``."""
+    """Write each cleaned table as Parquet under ``out_dir`` (a new folder;
+    existing data there is never replaced)."""
     paths = {}
     for name, df in tables.items():
         paths[name] = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
+        df.write.mode("errorifexists").parquet(paths[name])
     return paths
 
 

@@ -41,7 +41,7 @@ def profile_raw_tables(spark: SparkSession, data_dir: str, report_dir: str | Non
     out = report_dir or scratch_path(spark, "raw_profile")
     for name, df in reports.items():
         if name != "columns":
-            df.write.mode("overwrite").parquet(f"{out}/{name}")
+            df.write.mode("errorifexists").parquet(f"{out}/{name}")
     return reports["columns"]
 
 

@@ -21,12 +21,12 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_feature_table(features_df: DataFrame, path: str) -> DataFrame:
-    """Write the feature table as Parquet and read it back.
+    """Write the feature table as Parquet at a new ``path`` and read it back.
 
     Reading back cuts the windowed lineage: later stages (training, scoring)
     restart from the written files if an executor is lost.
     """
-    features_df.write.mode("overwrite").parquet(path)
+    features_df.write.mode("errorifexists").parquet(path)
     features.release(features_df)
     return features_df.sparkSession.read.parquet(path)
 

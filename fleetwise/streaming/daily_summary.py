@@ -12,7 +12,8 @@ watermarked de-duplication; the rest runs JVM-side in ``foreachBatch``:
    batch N are merged from their pending partials, read with partition
    pruning on the deadline week, and written under ``out/batch=N``.
 
-Batch N reads only state of batches <= N and overwrites its own folders, so
+Batch N reads only state of batches <= N and overwrites only the folders
+named after its own batch number, so
 replaying a batch after a stop rewrites the same files: no day is lost or
 written twice, and a written day never changes.  Days still open when the
 input ends can be flushed explicitly once the feed is known to be complete.
