@@ -5,12 +5,12 @@ day after its reading date (the day's deadline).  Repeats are dropped by a
 watermarked de-duplication; the rest runs JVM-side in ``foreachBatch``:
 
 1. The micro-batch is reduced to partial sums per (aircraft, day) and
-   written under ``pending/batch=N``, partitioned by deadline week.
-2. The arrival clock is the latest ``received_at`` seen in batches <= N
-   (one number per batch under ``clock/batch=N``).
+   written under ``pending/deadline_week=W/batch=N``.
+2. The arrival clock after batch N, the latest ``received_at`` seen so far,
+   is written under ``clock/batch=N`` from the clock of batch N-1.
 3. Days whose deadline (plus the allowed disorder) the clock passed during
-   batch N are merged from their pending partials, read with partition
-   pruning on the deadline week, and written under ``out/batch=N``.
+   batch N are merged from their pending partials, reading only the folders
+   of the deadline weeks concerned, and written under ``out/batch=N``.
 
 Batch N reads only state of batches <= N and overwrites only the folders
 named after its own batch number, so
@@ -80,40 +80,85 @@ def _week(ms: int) -> int:
     return ms // WEEK_MS
 
 
+def _pending_weeks(spark: SparkSession, root: str, lo_week: int | None, hi_week: int | None) -> list[str]:
+    """Folders of pending partials whose deadline week lies in [lo, hi]."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(f"{root}/pending")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if lo_week is not None and hi_week is not None:
+        names = [f"deadline_week={w}" for w in range(lo_week, hi_week + 1)]
+        return [f"{root}/pending/{n}" for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(base, n))]
+    if not fs.exists(base):
+        return []
+    out = []
+    for st in fs.listStatus(base):
+        name = st.getPath().getName()
+        if name.startswith("deadline_week="):
+            w = int(name.split("=", 1)[1])
+            if (lo_week is None or w >= lo_week) and (hi_week is None or w <= hi_week):
+                out.append(f"{root}/pending/{name}")
+    return out
+
+
+def _read_pending(spark: SparkSession, root: str, folders: list[str]) -> DataFrame | None:
+    if not folders:
+        return None
+    return spark.read.option("basePath", f"{root}/pending").parquet(*folders)
+
+
+def _clock(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    """Arrival clock after ``batch_id``: the latest arrival seen so far."""
+    path = f"{root}/clock/batch={batch_id}"
+    if batch_id < 0 or not _exists(spark, path):
+        return None
+    return spark.read.parquet(path).first()["clock"]
+
+
 def apply_batch(batch: DataFrame, batch_id: int, root: str, disorder_ms: int) -> None:
     """Fold one micro-batch into the pending partials and append the days
     that became final (see module notes)."""
     spark = batch.sparkSession
-    partials = _partials(batch)
-    partials.repartition("deadline_week").write.mode("overwrite").partitionBy("deadline_week").parquet(
-        f"{root}/pending/batch={batch_id}")
-    batch.agg(F.max(F.unix_millis("received_at")).alias("clock")).write.mode("overwrite").parquet(
+    (_partials(batch).withColumn("batch", F.lit(batch_id))
+     .repartition("deadline_week")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("deadline_week", "batch").parquet(f"{root}/pending"))
+    prev = _clock(spark, root, batch_id - 1)
+    seen = batch.agg(F.max(F.unix_millis("received_at")).alias("m")).first()["m"]
+    now = max([c for c in (prev, seen) if c is not None], default=None)
+    spark.createDataFrame([(now,)], "clock bigint").write.mode("overwrite").parquet(
         f"{root}/clock/batch={batch_id}")
-    clocks = spark.read.parquet(f"{root}/clock").filter(F.col("batch") <= batch_id).agg(
-        F.max(F.when(F.col("batch") < batch_id, F.col("clock"))).alias("prev"),
-        F.max("clock").alias("now")).first()
-    now = clocks["now"]
     if now is None:
         return
-    prev = clocks["prev"]
     upper = now - disorder_ms
     lower = None if prev is None else prev - disorder_ms
-    pending = spark.read.parquet(f"{root}/pending").filter(F.col("batch") <= batch_id)
-    due = pending.filter(F.col("deadline_week") <= _week(upper)).filter(F.col("_deadline_ms") <= upper)
+    if lower is not None and _week(lower) > _week(upper):
+        return
+    folders = _pending_weeks(spark, root, None if lower is None else _week(lower), _week(upper))
+    pending = _read_pending(spark, root, folders)
+    if pending is None:
+        return
+    due = pending.filter(F.col("batch") <= batch_id).filter(F.col("_deadline_ms") <= upper)
     if lower is not None:
-        due = due.filter(F.col("deadline_week") >= _week(lower)).filter(F.col("_deadline_ms") > lower)
+        due = due.filter(F.col("_deadline_ms") > lower)
     _finish(due).write.mode("overwrite").parquet(f"{root}/out/batch={batch_id}")
 
 
 def flush_open_days(spark: SparkSession, root: str, disorder_ms: int) -> None:
     """Write the days still open; call only once the feed is complete."""
-    if not _exists(spark, f"{root}/clock"):
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(f"{root}/clock")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return
+    last = max(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(base)
+               if st.getPath().getName().startswith("batch="))
+    now = _clock(spark, root, last)
+    upper = None if now is None else now - disorder_ms
+    pending = _read_pending(spark, root, _pending_weeks(spark, root, None if upper is None else _week(upper), None))
+    if pending is None:
         return
-    now = spark.read.parquet(f"{root}/clock").agg(F.max("clock").alias("now")).first()["now"]
-    pending = spark.read.parquet(f"{root}/pending")
-    if now is not None:
-        upper = now - disorder_ms
-        pending = pending.filter(F.col("deadline_week") >= _week(upper)).filter(F.col("_deadline_ms") > upper)
+    if upper is not None:
+        pending = pending.filter(F.col("_deadline_ms") > upper)
     _finish(pending).write.mode("overwrite").parquet(f"{root}/out/batch={FLUSH_BATCH}")
 
 
