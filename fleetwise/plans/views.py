@@ -31,6 +31,7 @@ SELECT wo.work_order_id, wo.wo_type, wo.status, wo.open_date, wo.close_date,
        wo.labour_hours, wo.nrc_raised, wo.defect_code, wo.ata_chapter,
        wo.labour_cost_inr, wo.parts_cost_inr, wo.overhead_cost_inr,
        CAST(wo.labour_cost_inr + wo.parts_cost_inr + wo.overhead_cost_inr AS DECIMAL(17,2)) AS total_cost_inr,
+       -- 100 x (actual - planned) / planned, rounded half away from zero in integers
        CASE WHEN wo.planned_duration_days <> 0 THEN
          sign(wo.actual_duration_days - wo.planned_duration_days)
          * ((2 * 10000 * abs(CAST(wo.actual_duration_days AS BIGINT) - wo.planned_duration_days)
