@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the DuckDB reference runner."""
+"""Shared fixtures: one local Spark session and a DuckDB runner for the jobs' SQL statements."""
 
 from __future__ import annotations
 
