@@ -252,3 +252,14 @@ def test_cleaning_register_and_parts_twice_changes_nothing(spark):
     parts = cleaning.clean_parts_inventory(read_table(spark, data, "parts_inventory"))
     assert parts.exceptAll(cleaning.clean_parts_inventory(parts)).count() == 0
     assert parts.filter("unit_cost_usd is null or shelf_life_months is null").count() == 0
+
+
+def test_risk_ranking_ties_nulls_and_k(spark):
+    from fleetwise.operators import risk
+    rows = [("AC5", 50.0), ("AC1", 50.0), ("AC2", None), ("AC3", 100.0), ("AC4", 0.0), ("AC6", 49.999),
+            ("AC0", None), ("AC7", 100.0)]
+    summary = spark.createDataFrame(rows, "aircraft_id string, avg_risk_score double")
+    got = [(r.aircraft_id, r.rank_position) for r in risk.risk_ranking(summary).collect()]
+    want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    assert got == [(a, i + 1) for i, (a, _) in enumerate(want)]
+    assert [r.aircraft_id for r in risk.risk_ranking(summary, k=3).collect()] == ["AC3", "AC7", "AC1"]
