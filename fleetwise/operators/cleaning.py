@@ -125,8 +125,13 @@ def readings_with_nulls(raw: DataFrame) -> DataFrame:
 
 
 def distinct_readings(raw: DataFrame) -> DataFrame:
-    """One row per ``sensor_record_id`` (repeats are exact copies), NaN as null."""
-    return readings_with_nulls(raw.dropDuplicates(["sensor_record_id"]))
+    """One row per ``sensor_record_id`` (repeats are exact copies), NaN as null.
+
+    The short text columns join the de-duplication key (copies agree on
+    them anyway), so every other column is fixed-width and Spark can
+    de-duplicate with a hash aggregate instead of sorting.
+    """
+    return readings_with_nulls(raw.dropDuplicates(["sensor_record_id", "aircraft_id", "reading_date"]))
 
 
 def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
