@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
+import re
 from bisect import bisect_right
-from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -20,13 +20,48 @@ from pyspark.sql import functions as F
 from fleetwise.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The rank files' library counts only Unicode white space as \s.
-_WORD = regex.compile(SPLIT_PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-_REMEMBERED_WORDS = 1 << 18
-_TEXTS_AT_ONCE = 256
+_REMEMBERED_WORDS = 3 << 18
+_TEXTS_AT_ONCE = 1024
 
 
-def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
+@dataclass
+class Vocabulary:
+    """A rank file's entries, with the ranks of byte pairs and the entries' sizes by rank."""
+
+    ranks: dict[bytes, int]
+
+    def __post_init__(self):
+        self.byte_pairs = np.array([self.ranks.get(bytes((a, b)), -1) for a in range(256) for b in range(256)])
+        self.entries = {rank: entry for entry, rank in self.ranks.items()}
+
+
+@lru_cache(maxsize=1)
+def _splitters() -> tuple[re.Pattern, regex.Pattern]:
+    """The split pattern for texts of the basic plane, spelled out as ranges (over twice as fast), and for any text.
+
+    White space is Unicode's, as in the library that the rank files are made for.
+    """
+    pattern = SPLIT_PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"[\p{White_Space}]").replace(r"\S", r"[^\p{White_Space}]")
+    plane = "".join(chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000)
+    short = pattern
+    for name in (r"\p{L}", r"\p{N}", r"\p{White_Space}"):
+        ranges = "".join(f"\\u{ord(m[0][0]):04x}-\\u{ord(m[0][-1]):04x}" for m in _runs(name, plane))
+        short = short.replace(f" ?{name}+", f" ?[{ranges}]+").replace(name, ranges)
+    return re.compile(short), regex.compile(pattern)
+
+
+def _runs(name: str, plane: str) -> Iterator[regex.Match]:
+    """Runs of consecutive characters of a class; the surrogates' gap holds none of any."""
+    return regex.finditer(f"{name}+", plane)
+
+
+def split_words(text: str) -> list[str]:
+    short, full = _splitters()
+    in_plane = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
+    return (short if in_plane else full).findall(text)
+
+
+def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> list[list[int]]:
     """Split each word into vocabulary entries, as byte-pair encoding does.
 
     All words lie in one buffer.  An index leads from the rank of each pair of
@@ -35,48 +70,59 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
     pairs around a merged token are ranked anew.
     """
     text = b"\n".join([*words, b""])
-    stops, at = [], -1
-    for word in words:
-        at += len(word) + 1
-        stops.append(at)
-    end = array("q", range(1, len(text) + 2))  # where the token that starts here ends; 0: none starts
-    before = array("q", range(-1, len(text)))  # the start of the token before; -1: none
-    end[len(text)] = 0
-    for stop in stops:
-        end[stop] = 0
-        before[stop + 1 if stop + 1 < len(before) else stop] = -1
-    places: dict[int, list[int]] = defaultdict(list)
-    for i in range(len(text) - 1):
-        if end[i] and end[i + 1] and (rank := ranks.get(text[i : i + 2])) is not None:
-            places[rank].append(i)
-    waiting = sorted(places)
+    data = np.frombuffer(text, dtype=np.uint8)
+    stops = np.cumsum([len(word) + 1 for word in words], dtype=np.int64) - 1
+    inner = np.ones(len(text), dtype=bool)  # all but the gaps between words
+    inner[stops] = False
+    end = np.where(inner, np.arange(1, len(text) + 1), 0).tolist()  # where the token that starts here ends; 0: none starts
+    before = np.where(np.concatenate([[False], inner[:-1]]), np.arange(-1, len(text) - 1), -1).tolist()  # -1: none before
+    rank = vocabulary.byte_pairs[data[:-1].astype(np.int64) * 256 + data[1:]]
+    paired = np.flatnonzero(inner[:-1] & inner[1:] & (rank >= 0))
+    paired = paired[np.argsort(rank[paired], kind="stable")]
+    waiting, cuts = np.unique(rank[paired], return_index=True)
+    waiting = waiting.tolist()
+    places = {r: p.tolist() for r, p in zip(waiting, np.split(paired, cuts[1:]))}
+    ranks, entries = vocabulary.ranks, vocabulary.entries
+    get, stops = ranks.get, stops.tolist()
     while waiting:
         rank = heappop(waiting)
-        now, later, hold = sorted(places.pop(rank, ())), [], -1
-        for i in now:
+        size, later, hold = len(entries[rank]), [], -1
+        for i in sorted(places.pop(rank)):
+            middle = end[i]
+            if not middle:
+                continue
+            stop = end[middle]
+            if stop - i != size:
+                continue
             if i < hold:
                 later.append(i)
                 continue
-            middle = end[i]
-            if not middle or not end[middle] or ranks.get(text[i : end[middle]]) != rank:
-                continue
-            end[i], end[middle] = end[middle], 0
-            right, left = end[i], before[i]
-            around = []
-            if end[right]:
-                before[right] = i
-                around.append((i, ranks.get(text[i : end[right]])))
-            if left >= 0:
-                around.append((left, ranks.get(text[left:right])))
-            for place, new in around:
+            end[i], end[middle] = stop, 0
+            after, left = end[stop], before[i]
+            if after:
+                before[stop] = i
+                new = get(text[i:after])
                 if new is not None:
-                    if new not in places:
+                    if new < rank:
+                        hold = stops[bisect_right(stops, i)]
+                    if new in places:
+                        places[new].append(i)
+                    else:
+                        places[new] = [i]
                         heappush(waiting, new)
-                    places[new].append(place)
+            if left >= 0:
+                new = get(text[left:stop])
+                if new is not None:
                     if new < rank:  # the rest of this word waits for the lower rank
                         hold = stops[bisect_right(stops, i)]
+                    if new in places:
+                        places[new].append(left)
+                    else:
+                        places[new] = [left]
+                        heappush(waiting, new)
         if later:
             if rank not in places:
+                places[rank] = []
                 heappush(waiting, rank)
             places[rank] += later
     out, at = [], 0
@@ -91,20 +137,20 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
 
 
 @lru_cache(maxsize=2)
-def read_ranks(lines: bytes) -> dict[bytes, int]:
-    """The vocabulary of a rank file: a token in base64 and its rank per line."""
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
+def read_vocabulary(ranks_file: bytes) -> Vocabulary:
+    """Read a rank file's content: a token in base64 and its rank per line."""
+    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())})
 
 
 class Encoder:
     """Encodes texts to packed little-endian 32-bit ids; remembers a bounded number of words."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_WORD.findall(text) for text in texts]
+        split = [split_words(text) for text in texts]
         if len(self.known) > _REMEMBERED_WORDS:
             self.known.clear()
         self._learn(set().union(*split).difference(self.known))
@@ -113,15 +159,21 @@ class Encoder:
     def _learn(self, words: set[str]) -> None:
         merged, spelled = [], []
         for word in words:
-            if (rank := self.ranks.get(data := word.encode())) is not None:  # a whole entry is never split
+            if (rank := self.vocabulary.ranks.get(data := word.encode())) is not None:  # a whole entry is never split
                 self.known[word] = rank.to_bytes(4, "little")
             else:
                 merged.append(word)
                 spelled.append(data)
-        for word, ids in zip(merged, replay_merges(spelled, self.ranks)):
+        for word, ids in zip(merged, replay_merges(spelled, self.vocabulary)):
             self.known[word] = np.array(ids, dtype="<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def _encoder(ranks_file: bytes) -> Encoder:
+    """The worker's encoder: later tasks start with the words it knows."""
+    return Encoder(read_vocabulary(ranks_file))
+
+
 def encode(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     """Encode whole texts without special tokens; ``ranks_file`` is the vocabulary file's content.
 
@@ -131,7 +183,7 @@ def encode(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(read_ranks(ranks_file))
+        encoder = _encoder(ranks_file)
         for batch in batches:
             for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 rows = batch.slice(start, _TEXTS_AT_ONCE)
@@ -152,7 +204,7 @@ def decode(tokens: DataFrame, ranks_file: bytes) -> DataFrame:
     schema = tokens.drop("decoded").withColumn("decoded", F.lit(None).cast("binary")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = {rank: token for token, rank in read_ranks(ranks_file).items()}
+        spelled = read_vocabulary(ranks_file).entries
         for batch in batches:
             for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 rows = batch.slice(start, _TEXTS_AT_ONCE)
