@@ -56,7 +56,9 @@ def fingerprint(texts: list[str]) -> np.ndarray:
             least[row[found], column[found]] = least[row[found], donor[found]]
             row, column, attempt = row[~found], column[~found], attempt + 1
         least[~filled.any(axis=1)] = 0
-        made.append((least & np.uint64((1 << BITS) - 1)).astype(np.uint8))
+        # Copies of one shingle get other bits in each bin, so that few shingles don't agree by chance everywhere.
+        spread = mix(least + np.arange(BINS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        made.append((spread & np.uint64((1 << BITS) - 1)).astype(np.uint8))
     return np.concatenate(made) if made else np.zeros((0, BINS), np.uint8)
 
 

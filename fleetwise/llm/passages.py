@@ -114,7 +114,7 @@ def repeated_passages(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFr
     met = (texts.mapInArrow(_propose, "bucket long, doc_id long, at long")
            .withColumn("least", F.min("doc_id").over(same)).withColumn("most", F.max("doc_id").over(same)).where("least < most"))
     proposed = materialise(met.groupBy("doc_id").agg(F.collect_set("at").alias("proposed")), "proposed")
-    described = texts.join(proposed, "doc_id").mapInArrow(
+    described = texts.join(proposed.hint("merge"), "doc_id").mapInArrow(
         _describe, "doc_id long, at long, size long, digest binary, buckets array<long>, members binary")
     paragraphs = materialise(described, "paragraphs")
     variants = materialise(paragraphs.groupBy("digest").agg(
@@ -146,7 +146,7 @@ def drop_repeated_passages(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> D
     the rest as it was, and ``n_chars``, if there is one, follows the new text.
     """
     spans = repeated_passages(docs, percent).groupBy("doc_id").agg(F.collect_list("at").alias("_at"), F.collect_list("size").alias("_size"))
-    joined = docs.join(materialise(spans, "spans"), "doc_id", "left").select(*docs.columns, "_at", "_size")
+    joined = docs.join(materialise(spans, "spans").hint("merge"), "doc_id", "left").select(*docs.columns, "_at", "_size")
     text = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
