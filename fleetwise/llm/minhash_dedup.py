@@ -116,7 +116,8 @@ def near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     classed = signed.join(copies, "digest", "left").select("doc_id", "n_shingles", "buckets", F.coalesce("copy_of", "doc_id").alias("node"))
     buckets = classed.where("doc_id = node").select("node", F.explode("buckets").alias("bucket"))
     families = materialise(candidate_families(buckets), "families")
-    texts = docs.select("doc_id", "text").join(families, F.col("doc_id") == F.col("node")).select("node", "family", "blocks", "text")
+    # Families grow with the corpus, so they are never broadcast, not even while they are few.
+    texts = docs.select("doc_id", "text").join(families.hint("merge"), F.col("doc_id") == F.col("node")).select("node", "family", "blocks", "text")
     sets = texts.mapInArrow(_full_sets, "node long, owner long, family long, blocks int, members binary")
     found = connected_components(links_within(sets, percent))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node"))
@@ -130,7 +131,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFr
     Rows that repeat a doc_id are one document: one of them stays.
     """
     groups = materialise(near_duplicates(docs, percent), "groups")
-    rest = docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rest = docs.join(groups.where("NOT kept").select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return rest
