@@ -129,8 +129,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     Texts are range-partitioned once.  A partition's last document needs the
     first text of the next partition: those few rows are done afterwards.
     """
-    order = [F.col("doc_id").desc_nulls_last(), F.col("text")]
-    sorted_docs = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    order = F.col("doc_id").desc_nulls_last()
+    sorted_docs = docs.select("doc_id", "text").repartitionByRange(order).sortWithinPartitions(order, "text")
     done = materialise(sorted_docs.mapInArrow(_in_order, f"{_COLUMNS}, part int, head string, tail string"), "fingerprints")
     edges = done.where("tail IS NOT NULL").select("doc_id", "part", "head", "tail")
     # One row per partition, without the texts.
