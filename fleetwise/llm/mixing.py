@@ -54,7 +54,7 @@ def _partial_draws(blocks: DataFrame, targets: DataFrame) -> DataFrame:
     which walks the blocks in a random order and takes each that still fits.
     """
     known = blocks.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    whole = F.coalesce(F.floor((F.col("target") + 0.5) / F.col("source_size")), F.lit(0)).cast("int")
+    whole = F.coalesce(F.floor(F.try_divide(F.col("target") + 0.5, F.col("source_size"))), F.lit(0)).cast("int")
     order = F.array_sort(F.collect_list(F.struct(F.xxhash64(F.lit(SEED), "source", "block").alias("place"), "block", "words")))
     walk = """aggregate(blocks, named_struct('room', target + 0.5D - whole * source_size, 'fit', cast(array() as array<int>)),
         (a, b) -> if(b.words <= a.room, named_struct('room', a.room - b.words, 'fit', concat(a.fit, array(b.block))), a), a -> a.fit)"""

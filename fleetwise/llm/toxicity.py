@@ -16,7 +16,7 @@ from fleetwise.llm.words import ALPHANUMERIC, find_words, text_blocks
 from fleetwise.sources.tables import read_table
 
 # The most labelled documents of each class that training reads.
-SAMPLE = 4000
+SAMPLE = 1500
 TOXIC_AT = 0.7
 WINDOW = 32
 PREFIXES = (4, 5, 6)
@@ -117,17 +117,19 @@ def best_cut(saved: np.ndarray, toxic: np.ndarray) -> float:
     return float(good[: max(1, int(np.argmax(np.diff(good, append=np.inf) > 1)) + 1)].mean())
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Train on at most ``sample`` texts of each class, chosen by a hash of the text.
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
+    """Train on at most ``sample`` texts of each class, chosen by a hash of the doc_id.
 
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1; rows where either is null
-    don't count).  The cut is set on texts that the dictionaries behind it
-    haven't seen: each third is compared with dictionaries of the other two.
+    ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and
+    ``toxic`` (0 or 1; null doesn't count).  The sample is drawn from the
+    labels, so only its texts are fetched.  The cut is set on texts that the
+    dictionaries behind it haven't seen: each third is compared with
+    dictionaries of the other two.
     """
-    rows = []
-    for label in (0, 1):
-        found = labelled.where((F.col("toxic") == label) & F.col("text").isNotNull()).select("text", "toxic")
-        rows += found.orderBy(F.xxhash64("text")).limit(sample).collect()
+    drawn = [labels.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for label in (0, 1)]
+    chosen = F.broadcast(drawn[0].unionByName(drawn[1]))  # never more than twice the sample
+    found = docs.select("doc_id", "text").where("text IS NOT NULL").join(chosen, "doc_id")
+    rows = sorted(found.collect(), key=lambda r: (r.doc_id, r.text))
     texts = list(spell(pa.array([r.text for r in rows], pa.large_string())))
     toxic = np.array([r.toxic == 1 for r in rows], dtype=bool)
     saved = np.zeros(len(rows))
@@ -167,8 +169,7 @@ def _held_out(doc_id: str = "doc_id"):
 
 
 def _train_on(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    labels = read_table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
-    return train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return train(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
