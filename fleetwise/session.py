@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,27 +19,19 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder for checkpoints and intermediate tables.
+    """Return the shared folder for intermediate tables, which ``spark.checkpoint.dir`` names.
 
-    The folder comes from the session's ``spark.checkpoint.dir``.  Only a
-    local-mode session without that setting gets a fresh temporary folder,
-    which is also registered as the context's checkpoint directory.
+    Set it when the session is built; Spark doesn't change it later.
     """
-    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not configured:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running fleetwise jobs on a cluster"
+            "spark.checkpoint.dir is not set: build the session with it, naming a "
+            "folder that every executor can reach, or pass the job its output paths"
         )
-    path = tempfile.mkdtemp(prefix="fleetwise-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    sc.setCheckpointDir(path)
-    return path
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:

@@ -34,14 +34,13 @@ def spark():
     builder = (SparkSession.builder.master("local[8]").appName("fleetwise-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="fleetwise-ckpt-"))
                .config("spark.driver.memory", "8g")
                .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="fleetwise-wh-")))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="fleetwise-ckpt-"))
     yield session
 
 
