@@ -66,4 +66,4 @@ def nan_to_null(c: str | Column) -> Column:
 def is_plain_number(c: str | Column) -> Column:
     """True for text that is already a plain number: optional minus, digits,
     optionally a point and one or two digits; nothing else."""
-    return _col(c).rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$")
+    return _col(c).rlike(r"^-?[0-9]+(\.[0-9]{1,2})?\z")

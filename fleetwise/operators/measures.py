@@ -185,7 +185,7 @@ def numeric_only_sum(raw_wo: DataFrame, column: str = "parts_cost_inr") -> DataF
     c = F.col(column)
     numeric = is_plain_number(c)
     return raw_wo.agg(
-        F.coalesce(F.sum(F.when(numeric, c.try_cast("decimal(15,2)"))), F.lit(0).cast(SUM_MONEY)).alias("numeric_parts_total"),
+        F.coalesce(F.sum(F.when(numeric, c.try_cast("decimal(28,2)"))), F.lit(0)).cast(SUM_MONEY).alias("numeric_parts_total"),
         F.count_if(numeric).alias("numeric_rows"),
         F.count_if(c.isNotNull() & ~numeric).alias("text_rows"),
     )

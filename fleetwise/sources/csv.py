@@ -23,22 +23,25 @@ _EMPTY_MARK = "\u0001"
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV with column types inferred from the text; empty
     fields are null."""
-    return (spark.read.option("header", True).option("inferSchema", True)
+    return (spark.read.option("header", True).option("inferSchema", True).option("escape", '"')
             .option("timeZone", "UTC").csv(path))
 
 
-def csv_scan_typed(spark: SparkSession, path: str, table: str | StructType) -> DataFrame:
+def csv_scan_typed(spark: SparkSession, path: str, table: str | StructType, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV into a declared schema, stopping on the first row
     with the wrong field count or a value that does not read as its type.
 
     Unquoted empty fields are null; a quoted empty field is an empty string.
+    A quote inside a quoted field is doubled.  If no field holds a line break,
+    pass ``multi_line=False``: large files are then read by many tasks.
     """
     schema = RAW_SCHEMAS[table] if isinstance(table, str) else table
     df = (spark.read.schema(schema)
           .option("header", True)
           .option("enforceSchema", False)
           .option("mode", "FAILFAST")
-          .option("multiLine", True)
+          .option("multiLine", multi_line)
+          .option("escape", '"')
           .option("nullValue", "")
           .option("emptyValue", _EMPTY_MARK)
           .option("ignoreLeadingWhiteSpace", False)
@@ -55,7 +58,7 @@ def csv_scan_typed(spark: SparkSession, path: str, table: str | StructType) -> D
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder without an index column, replacing earlier
     output.  Nulls are empty fields, empty strings quoted, blanks kept."""
-    (df.write.mode("overwrite").option("header", True)
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
        .option("nullValue", "").option("emptyValue", '""')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("timestampFormat", TIMESTAMP_FORMAT).option("timeZone", "UTC")

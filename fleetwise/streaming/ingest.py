@@ -1,35 +1,48 @@
 """Ingest the sensor feed into a clean readings table.
 
-Repeats are dropped by a watermarked de-duplication and the table is a
-Parquet file sink: the sink's commit log and the query checkpoint together
-make every micro-batch land exactly once, so a stop at any point followed
-by a restart from the same checkpoint neither loses nor doubles a reading.
-Readings delivered late relative to their reading date are kept.
+Each micro-batch is written to a folder of its own and holds only readings
+that earlier batches haven't stored.  A repeat is an exact copy and shares the
+arrival time, so only stored readings from the batch's own span of arrival
+times are compared; the files' statistics skip the others.  A batch that runs again after a stop replaces
+its folder.  So nothing is lost or doubled, in whatever order files arrive.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwise.schemas import SENSOR_COLUMNS, SENSOR_FLIGHT_DATA_RAW
-from fleetwise.streaming.source import distinct_arrivals
+
+_KEY = ["sensor_record_id", "received_at"]
+
+
+def _stored(spark: SparkSession, table_path: str) -> DataFrame:
+    schema = f"{SENSOR_FLIGHT_DATA_RAW.toDDL()}, batch long"
+    return spark.read.schema(schema).parquet(table_path)
 
 
 def start_ingest(stream: DataFrame, table_path: str, checkpoint_path: str,
-                 allowed_disorder: str = "1 hour", available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
-    """Start appending distinct readings of ``stream`` to ``table_path``."""
-    out = distinct_arrivals(stream, allowed_disorder).select(*SENSOR_COLUMNS)
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_path))
+                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start adding distinct readings of ``stream`` to ``table_path``."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*SENSOR_COLUMNS).dropDuplicates(_KEY)
+        if batch_id:
+            first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+            earlier = _stored(batch.sparkSession, table_path).where((F.col("batch") < batch_id) & F.col("received_at").between(first, last))
+            rows = rows.join(earlier.select(*_KEY), _KEY, "left_anti")
+        rows.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(table_path)
+    return writer.start()
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    """The readings table as committed by the sink so far."""
-    return spark.read.schema(SENSOR_FLIGHT_DATA_RAW).parquet(table_path)
+    """The readings stored so far."""
+    return _stored(spark, table_path).select(*SENSOR_COLUMNS)

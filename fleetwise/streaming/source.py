@@ -12,12 +12,14 @@ READINGS_FILE = "sensor_flight_data.parquet"
 
 def reading_stream(spark: SparkSession, folder: str, pattern: str = READINGS_FILE,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Readings arriving as Parquet files in ``folder`` whose names match
-    ``pattern``, in arrival order, with NaN measures read as null."""
-    reader = spark.readStream.schema(SENSOR_FLIGHT_DATA_RAW).option("pathGlobFilter", pattern)
+    """Readings arriving as Parquet files in ``folder``, with NaN measures as
+    null.  ``pattern`` matches the files, or folders of part files."""
+    reader = spark.readStream.schema(SENSOR_FLIGHT_DATA_RAW)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return readings_with_nulls(reader.parquet(folder))
+    if not any(c in pattern for c in "*?[{"):
+        pattern = f"{pattern[:-1]}[{pattern[-1]}]"  # only a glob may name a file and a folder alike
+    return readings_with_nulls(reader.parquet(f"{folder.rstrip('/')}/{pattern}"))
 
 
 def distinct_arrivals(stream: DataFrame, allowed_disorder: str = "1 hour") -> DataFrame:

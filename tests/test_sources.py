@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 import tempfile
@@ -10,8 +11,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import sf_dir
+from fleetwise.operators.measures import numeric_only_sum
 from fleetwise.operators.merge import merge_work_orders
 from fleetwise.plans.cleaning import merge_export
 from fleetwise.schemas import TECHNICIANS_RAW, WORK_ORDERS_CLEAN, WORK_ORDERS_RAW
@@ -115,3 +118,29 @@ def test_versioned_merge_is_idempotent_and_ignores_unfinished_versions(spark):
                         .otherwise(F.col("work_order_id")).alias("id")).distinct()
     assert twice.count() == ids.filter(F.col("id").isNotNull()).count()
     assert twice.exceptAll(once).count() == 0
+
+
+def test_standard_csv_round_trip(spark, tmp_path):
+    # Made-up values with everything that CSV has to quote.
+    values = ['plain', 'say "yes"', "a,b", "back\\slash", '\\"', "line\nbreak", " blanks ", '""', "", None]
+    path = tmp_path / "given.csv"
+    with path.open("w", newline="") as file:
+        file.write("id,note\n")
+        for i, v in enumerate(values):
+            field = "" if v is None else '"' + v.replace('"', '""') + '"'
+            file.write(f"{i},{field}\n")
+    df = csv_scan_typed(spark, str(path), T.StructType([T.StructField("id", T.IntegerType()), T.StructField("note", T.StringType())]))
+    assert [r.note for r in df.orderBy("id").collect()] == values
+    csv_sink(df.coalesce(1), f"{tmp_path}/out")
+    (part,) = (tmp_path / "out").glob("part-*.csv")
+    with part.open(newline="") as file:
+        assert [r[1] for r in csv.reader(file)] == ["note", *(v or "" for v in values)]
+    path.write_text("id,note\n1,a,b\n")
+    with pytest.raises(Exception, match="MALFORMED_CSV_RECORD"):
+        csv_scan_typed(spark, str(path), df.schema).collect()
+
+
+def test_plain_number_sum_keeps_long_numbers(spark):
+    cells = spark.createDataFrame([("12345678901234567.89",), ("1\n",), ("-2.5",), ("1,000",), (None,)], "parts_cost_inr string")
+    row = numeric_only_sum(cells).first()
+    assert (str(row[0]), row[1], row[2]) == ("12345678901234565.39", 2, 2)

@@ -9,6 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
+from fleetwise.operators.cleaning import readings_with_nulls
+from fleetwise.plans import streaming
 from fleetwise.sources.tables import read_table
 from fleetwise.streaming import daily_summary, ingest
 from fleetwise.streaming.source import reading_stream
@@ -91,3 +93,17 @@ def test_daily_summary_restart_matches_single_run(spark):
     batch = (raw.filter(F.unix_millis("received_at") <= due)
              .groupBy("aircraft_id", "reading_date").agg(F.count(F.lit(1)).alias("readings")))
     assert got.select("aircraft_id", "reading_date", "readings").exceptAll(batch).count() == 0
+
+
+def test_ingest_loses_nothing_whatever_the_file_order(spark, tmp_path):
+    readings = spark.read.parquet(f"{sf_dir('sf0.001')}/sensor_flight_data.parquet")
+    days = readings.select(F.to_date("received_at").alias("d")).distinct().orderBy(F.desc("d")).limit(400).collect()
+    cuts = [days[len(days) // 3].d, days[2 * len(days) // 3].d]
+    folder = f"{tmp_path}/feed/sensor_flight_data.parquet"
+    day = F.to_date("received_at")
+    parts = [readings.where(day >= cuts[0]), readings.where((day < cuts[0]) & (day >= cuts[1])), readings.where(day < cuts[1]), readings.limit(50)]
+    for part in parts:  # newest readings first, then some of them again; the job restarts for each
+        part.coalesce(2).write.mode("append").parquet(folder)
+        got = streaming.sensor_stream_ingest(spark, f"{tmp_path}/feed", f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    expected = readings_with_nulls(readings).distinct().select(got.columns)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
