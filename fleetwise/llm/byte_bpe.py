@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from fleetwise.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED_WORDS = 3 << 18
-_TEXTS_AT_ONCE = 1024
+_REMEMBERED_WORDS = 1 << 17
+_TEXTS_AT_ONCE = 256
 
 
 @dataclass
