@@ -212,7 +212,7 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _RISK_SUMMARY = """
 , rs AS (SELECT aircraft_id, sum(CAST(risk_score AS DECIMAL(20,2)))::DOUBLE / count(risk_score) AS avg_risk_score,
-               max(risk_score) AS max_risk_score, sum(anomaly_flag)::BIGINT AS total_anomalies
+               max(risk_score) AS max_risk_score, coalesce(sum(anomaly_flag), 0)::BIGINT AS total_anomalies
         FROM sp WHERE aircraft_id IS NOT NULL GROUP BY aircraft_id),
 rsb AS (SELECT *, CASE WHEN avg_risk_score > 0 AND avg_risk_score <= 30 THEN 'Low Risk'
                        WHEN avg_risk_score > 30 AND avg_risk_score <= 60 THEN 'Medium Risk'

@@ -45,17 +45,18 @@ FROM sensor_flight_data
 
 
 def streaming_daily_sensor_summary(spark: SparkSession, data_dir: str, root: str | None = None,
-                                   checkpoint_path: str | None = None, flush_at_end: bool = True) -> DataFrame:
+                                   checkpoint_path: str | None = None, flush_at_end: bool | None = None) -> DataFrame:
     """Per aircraft and reading day, summaries of readings that arrived by
-    the third day; each day is appended once final.  The readings file is a
-    complete feed, so days still open at its end are flushed."""
+    the third day; each day is appended once final.  Days still open at the
+    feed's end are flushed if ``flush_at_end``, by default only for a table
+    that no later run goes on with (no ``root`` given)."""
     base = scratch_path(spark, "streaming_daily_sensor_summary")
     table_root = root or f"{base}/table"
     q = daily_summary.start_daily_summary(reading_stream(spark, data_dir), table_root,
                                           checkpoint_path or f"{base}/checkpoint")
     q.awaitTermination()
-    if flush_at_end:
-        daily_summary.flush_open_days(spark, table_root, daily_summary._disorder_ms(spark, "1 hour"))
+    if root is None if flush_at_end is None else flush_at_end:
+        daily_summary.flush_open_days(spark, table_root)
     return daily_summary.read_summaries(spark, table_root)
 
 

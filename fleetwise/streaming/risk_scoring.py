@@ -4,17 +4,17 @@ A fixed, already trained classifier scores each micro-batch.  Features need
 each aircraft's previous readings, so the job keeps, per aircraft, the last
 ``n - 1`` readings received so far (in reading order) as state.  Per batch:
 
-1. New readings are placed after their aircraft's stored readings and the
-   rolling features are computed with a per-aircraft window over at most
-   ``n - 1`` stored rows plus the batch's rows.
-2. The model scores the new readings; per-aircraft partial sums of risk
+1. Readings that no earlier batch had are stored; late ones count too.
+2. Their rolling features are computed together with the stored last readings,
+   by aircraft and day, so that an aircraft with very many readings spreads
+   over many tasks.
+3. The model scores the new readings; per-aircraft partial sums of risk
    score and labels are merged into the running totals.
-3. Updated tails and totals are written as ``tails/batch=N`` and
+4. Updated last readings and totals are written as ``tails/batch=N`` and
    ``totals/batch=N``, computed only from state of batch N-1.
 
-Replaying batch N after a stop rewrites the same two folders, so a restart
-from the checkpoint neither loses nor double-counts a reading.  State is
-bounded by the number of aircraft, not by the number of readings.
+Replaying batch N after a stop rewrites the same folders, so a restart from
+the checkpoint neither loses nor double-counts a reading.
 """
 
 from __future__ import annotations
@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwise.functions.bands import risk_band
-from fleetwise.operators.features import vibration_spike
+from fleetwise.operators.features import release, sensor_features
 from fleetwise.operators.model import predict_anomaly
 from fleetwise.operators.risk import risk_score
-from fleetwise.streaming.source import distinct_arrivals
+from fleetwise.streaming.ingest import store_new
+from fleetwise.streaming.source import finished, numbered_folders
 
 TAIL_SCHEMA = ("aircraft_id string, reading_date date, sensor_record_id string, egt_celsius double, "
                "vibration_ips double, oil_pressure_psi double")
@@ -38,38 +39,13 @@ TAIL_COLUMNS = ["aircraft_id", "reading_date", "sensor_record_id", "egt_celsius"
                 "oil_pressure_psi"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _state(spark: SparkSession, root: str, kind: str, batch_id: int, schema: str) -> DataFrame:
     path = f"{root}/{kind}/batch={batch_id - 1}"
-    if batch_id > 0 and _exists(spark, path):
+    if finished(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
-def features_with_history(new: DataFrame, tails: DataFrame, spike_threshold: float, n: int = 5) -> DataFrame:
-    """Rolling features of ``new`` readings, continuing each aircraft's
-    stored ``tails``; the spike threshold is fixed (from training data)."""
-    combined = (new.select(*TAIL_COLUMNS, "anomaly_flag", F.lit(True).alias("_new"))
-                .unionByName(tails.select(*TAIL_COLUMNS, F.lit(None).cast("int").alias("anomaly_flag"),
-                                          F.lit(False).alias("_new"))))
-    w = Window.partitionBy("aircraft_id").orderBy("reading_date", "sensor_record_id")
-    frame = w.rowsBetween(-(n - 1), 0)
-    feats = combined.select(
-        "*",
-        F.avg("egt_celsius").over(frame).alias("rolling_avg_egt"),
-        F.avg("vibration_ips").over(frame).alias("rolling_avg_vibration"),
-        F.avg("oil_pressure_psi").over(frame).alias("rolling_avg_oil"),
-        F.coalesce(F.col("egt_celsius") - F.lag("egt_celsius", 1).over(w), F.lit(0.0)).alias("egt_trend"),
-        vibration_spike(F.col("vibration_ips"), F.lit(spike_threshold)).alias("vibration_spike"),
-    )
-    return feats.filter(F.col("_new")).drop("_new")
-
-
 def next_tails(new: DataFrame, tails: DataFrame, n: int = 5) -> DataFrame:
     """The last ``n - 1`` readings of every aircraft after this batch."""
     combined = new.select(*TAIL_COLUMNS).unionByName(tails.select(*TAIL_COLUMNS))
@@ -81,7 +57,7 @@ def merge_totals(totals: DataFrame, scored: DataFrame) -> DataFrame:
     partial = scored.groupBy("aircraft_id").agg(
         F.sum(F.col("risk_score").cast("decimal(20,2)")).alias("score_sum"),
         F.count("risk_score").alias("score_n"), F.max("risk_score").alias("score_max"),
-        F.sum("anomaly_flag").alias("anomalies"))
+        F.coalesce(F.sum("anomaly_flag"), F.lit(0)).alias("anomalies"))
     return (totals.unionByName(partial.select(
                 "aircraft_id", F.col("score_sum").cast("decimal(30,2)"), "score_n", "score_max",
                 F.col("anomalies").cast("bigint")))
@@ -95,19 +71,22 @@ def merge_totals(totals: DataFrame, scored: DataFrame) -> DataFrame:
 def apply_batch(batch: DataFrame, batch_id: int, root: str, model: PipelineModel, spike_threshold: float,
                 n: int = 5) -> None:
     spark = batch.sparkSession
-    new = batch.filter(F.col("aircraft_id").isNotNull())
+    new = store_new(batch, batch_id, f"{root}/readings").filter(F.col("aircraft_id").isNotNull())
     tails = _state(spark, root, "tails", batch_id, TAIL_SCHEMA)
     totals = _state(spark, root, "totals", batch_id, TOTALS_SCHEMA)
-    scored = predict_anomaly(model, features_with_history(new, tails, spike_threshold, n))
-    scored = scored.withColumn("risk_score", risk_score(F.col("probability")))
+    threshold = spark.createDataFrame([(spike_threshold,)], "_spike_thr double")
+    together = new.select(*TAIL_COLUMNS, "anomaly_flag").unionByName(tails, allowMissingColumns=True)
+    features = sensor_features(together, n, spike_threshold_df=threshold)
+    unscored = features.join(tails.select("sensor_record_id"), "sensor_record_id", "left_anti")
+    scored = predict_anomaly(model, unscored).withColumn("risk_score", risk_score(F.col("probability")))
     merge_totals(totals, scored).write.mode("overwrite").parquet(f"{root}/totals/batch={batch_id}")
     next_tails(new, tails, n).write.mode("overwrite").parquet(f"{root}/tails/batch={batch_id}")
+    release(features)
 
 
 def start_risk_scoring(stream: DataFrame, model: PipelineModel, spike_threshold: float, root: str,
-                       checkpoint_path: str, allowed_disorder: str = "1 hour",
-                       available_now: bool = True) -> StreamingQuery:
-    writer = (distinct_arrivals(stream, allowed_disorder).writeStream
+                       checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
+    writer = (stream.writeStream
               .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, root, model, spike_threshold))
               .option("checkpointLocation", checkpoint_path))
     if available_now:
@@ -116,16 +95,10 @@ def start_risk_scoring(stream: DataFrame, model: PipelineModel, spike_threshold:
 
 
 def current_risk(spark: SparkSession, root: str) -> DataFrame:
-    """The per-aircraft risk summary after the latest processed batch."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{root}/totals")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    batches = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(base)
-               if st.getPath().getName().startswith("batch=")] if fs.exists(base) else []
-    if not batches:
-        totals = spark.createDataFrame([], TOTALS_SCHEMA)
-    else:
-        totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/totals/batch={max(batches)}")
+    """The per-aircraft risk summary after the latest batch whose totals are complete."""
+    batches = sorted(numbered_folders(spark, f"{root}/totals", "batch"), reverse=True)
+    last = next((b for b in batches if finished(spark, f"{root}/totals/batch={b}")), -1)
+    totals = _state(spark, root, "totals", last + 1, TOTALS_SCHEMA)
     avg = F.try_divide(F.col("score_sum").cast("double"), F.col("score_n").cast("double"))
     return totals.select("aircraft_id", avg.alias("avg_risk_score"), F.col("score_max").alias("max_risk_score"),
                          F.col("anomalies").alias("total_anomalies"), risk_band(avg).alias("risk_category"))

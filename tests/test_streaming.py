@@ -8,11 +8,12 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from conftest import assert_same_rows, run_spark, run_sql, sf_dir
 from fleetwise.operators.cleaning import readings_with_nulls
+from fleetwise.operators import features, model
 from fleetwise.plans import streaming
 from fleetwise.sources.tables import read_table
-from fleetwise.streaming import daily_summary, ingest
+from fleetwise.streaming import daily_summary, ingest, risk_scoring
 from fleetwise.streaming.source import reading_stream
 
 PARTS = 6
@@ -71,7 +72,7 @@ def test_daily_summary_restart_matches_single_run(spark):
     q = daily_summary.start_daily_summary(reading_stream(spark, feed, "*.sensor.parquet", 1),
                                           f"{single}/t", f"{single}/c")
     q.awaitTermination()
-    daily_summary.flush_open_days(spark, f"{single}/t", 3_600_000)
+    daily_summary.flush_open_days(spark, f"{single}/t")
     expected = daily_summary.read_summaries(spark, f"{single}/t")
 
     steps = tempfile.mkdtemp(prefix="fleetwise-daily-")
@@ -82,7 +83,7 @@ def test_daily_summary_restart_matches_single_run(spark):
             q.awaitTermination()
         else:
             stop_after_batches(q, stop_after)
-    daily_summary.flush_open_days(spark, f"{steps}/t", 3_600_000)
+    daily_summary.flush_open_days(spark, f"{steps}/t")
     got = daily_summary.read_summaries(spark, f"{steps}/t")
     assert got.count() == expected.count()
     assert got.select("aircraft_id", "reading_date").distinct().count() == got.count()
@@ -107,3 +108,36 @@ def test_ingest_loses_nothing_whatever_the_file_order(spark, tmp_path):
         got = streaming.sensor_stream_ingest(spark, f"{tmp_path}/feed", f"{tmp_path}/table", f"{tmp_path}/checkpoint")
     expected = readings_with_nulls(readings).distinct().select(got.columns)
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def newest_first(spark, data_dir: str, folder: str):
+    """Add the readings to a feed's folder in three steps, the latest arrivals first."""
+    readings = spark.read.parquet(f"{data_dir}/sensor_flight_data.parquet")
+    for low, high in (("2024-03-01", "2100-01-01"), ("2023-01-01", "2024-03-01"), ("1970-01-01", "2023-01-01")):
+        part = readings.where((F.col("received_at") >= low) & (F.col("received_at") < high))
+        part.coalesce(2).write.mode("append").parquet(f"{folder}/sensor_flight_data.parquet")
+        yield
+
+
+def test_daily_summaries_are_complete_whatever_the_file_order(spark, tmp_path):
+    data = sf_dir("sf0.001")
+    for _ in newest_first(spark, data, f"{tmp_path}/feed"):  # the job restarts for each step
+        got = streaming.streaming_daily_sensor_summary(spark, f"{tmp_path}/feed", f"{tmp_path}/table", f"{tmp_path}/checkpoint", flush_at_end=True)
+    assert_same_rows(run_spark(got), run_sql(data, streaming.STREAMING_DAILY_SENSOR_SUMMARY_SQL))
+
+
+def test_risk_scoring_counts_every_reading_once_across_restarts(spark, tmp_path):
+    data = sf_dir("sf0.001")
+    readings = read_table(spark, data, "sensor_flight_data")
+    table = f"{tmp_path}/features"
+    features.sensor_features(readings).write.parquet(table)
+    trained = model.fit_anomaly_model(spark.read.parquet(table), rounds=2, weighted=True)
+    for _ in newest_first(spark, data, f"{tmp_path}/feed"):
+        stream = reading_stream(spark, f"{tmp_path}/feed")
+        risk_scoring.start_risk_scoring(stream, trained, 1.0, f"{tmp_path}/state", f"{tmp_path}/checkpoint").awaitTermination()
+    labels = readings.distinct().groupBy("aircraft_id").agg(F.coalesce(F.sum("anomaly_flag"), F.lit(0)).alias("total_anomalies"))
+    got = risk_scoring.current_risk(spark, f"{tmp_path}/state")
+    assert sorted(map(tuple, got.select("aircraft_id", "total_anomalies").collect())) == sorted(map(tuple, labels.collect()))
+    assert got.where("NOT (0 <= avg_risk_score AND avg_risk_score <= max_risk_score AND max_risk_score <= 100)").isEmpty()
+    os.makedirs(f"{tmp_path}/state/totals/batch=99")  # a batch that was cut off
+    assert risk_scoring.current_risk(spark, f"{tmp_path}/state").count() == got.count() > 0
