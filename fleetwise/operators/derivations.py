@@ -99,14 +99,6 @@ def overhead_share(overhead: Column, labour_cost: Column, parts_cost: Column) ->
     return F.when(base != 0, overhead.cast("double") / base)
 
 
-def cost_buildup(hours: Column, rate: Column, parts: Column, share: Column) -> tuple[Column, Column]:
-    """Labour = hours x rate and overhead = (labour + parts) x share, each
-    rounded to cents; returns (labour, overhead)."""
-    labour = F.round(hours.cast("decimal(20,4)") * rate.cast("decimal(20,4)"), 2).cast("decimal(15,2)")
-    overhead = F.round((labour + parts) * share.cast("decimal(10,6)"), 2).cast("decimal(15,2)")
-    return labour, overhead
-
-
 def cost_buildup_check(wo: DataFrame) -> DataFrame:
     """Jobs whose labour rate or overhead share falls outside the rule."""
     out = wo.withColumns({

@@ -93,6 +93,16 @@ def rank_descending(df: DataFrame, value: str, key: str, lo: float = 0.0, hi: fl
             .drop("_b", "_off"))
 
 
+def risk_by_airline(summary: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """Aircraft risk per airline, each aircraft counting once; aircraft
+    without a known airline form the null row."""
+    known = summary.join(aircraft.select("aircraft_id", "airline"), "aircraft_id", "left")
+    bands = [F.count_if(F.col("risk_category") == f"{b} Risk").alias(f"{b.lower()}_risk") for b in ("Low", "Medium", "High")]
+    return known.groupBy("airline").agg(
+        F.count("*").alias("aircraft"), F.avg("avg_risk_score").alias("avg_risk_score"),
+        F.coalesce(F.sum("total_anomalies"), F.lit(0)).alias("total_anomalies"), *bands)
+
+
 def risk_table(summary: DataFrame, n: int | None = None) -> DataFrame:
     """Risk rows in aircraft order; the first ``n`` if given (a top-k)."""
     ordered = summary.orderBy("aircraft_id")

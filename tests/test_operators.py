@@ -11,7 +11,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from fleetwise.functions import bands, cleaning as fc
-from fleetwise.operators import cleaning, derivations, economics, evaluation, features, measures, profiling, views
+from fleetwise.operators import cleaning, derivations, economics, evaluation, features, measures, profiling, risk, views
 from fleetwise.operators.quantiles import approx_quantiles, exact_quantiles
 from fleetwise.schemas import WORK_ORDERS_RAW
 
@@ -263,3 +263,12 @@ def test_risk_ranking_ties_nulls_and_k(spark):
     want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
     assert got == [(a, i + 1) for i, (a, _) in enumerate(want)]
     assert [r.aircraft_id for r in risk.risk_ranking(summary, k=3).collect()] == ["AC3", "AC7", "AC1"]
+
+
+def test_risk_by_airline_counts_each_aircraft_once(spark):
+    summary = spark.createDataFrame(
+        [("A1", 10.0, 2, "Low Risk"), ("A2", 50.0, None, "Medium Risk"), ("A3", None, 1, None)],
+        "aircraft_id string, avg_risk_score double, total_anomalies long, risk_category string")
+    register = spark.createDataFrame([("A1", "North"), ("A2", "North"), ("A4", "South")], "aircraft_id string, airline string")
+    got = {r.airline: tuple(r)[1:] for r in risk.risk_by_airline(summary, register).collect()}
+    assert got == {"North": (2, 30.0, 2, 1, 1, 0), None: (1, None, 1, 0, 0, 0)}
