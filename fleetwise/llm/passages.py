@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwise.llm.components import connected_components, materialise
@@ -110,9 +110,10 @@ def repeated_passages(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFr
     words, and rows without a doc_id, repeat nothing.
     """
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    same = Window.partitionBy("bucket")
-    met = (texts.mapInArrow(_propose, "bucket long, doc_id long, at long")
-           .withColumn("least", F.min("doc_id").over(same)).withColumn("most", F.max("doc_id").over(same)).where("least < most"))
+    seen = materialise(texts.mapInArrow(_propose, "bucket long, doc_id long, at long"), "seen")
+    # Minima and maxima combine before the shuffle and a join can split a hot bucket; a window could do neither.
+    shared = seen.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    met = seen.join(materialise(shared.select("bucket"), "shared"), "bucket", "left_semi")
     proposed = materialise(met.groupBy("doc_id").agg(F.collect_set("at").alias("proposed")), "proposed")
     described = texts.join(proposed.hint("merge"), "doc_id").mapInArrow(
         _describe, "doc_id long, at long, size long, digest binary, buckets array<long>, members binary")
