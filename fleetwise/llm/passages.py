@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwise.llm.components import connected_components, materialise
-from fleetwise.llm.similar_sets import candidate_families, links_within
+from fleetwise.llm.similar_sets import links_within
 from fleetwise.llm.words import SHINGLE, SPACED, find_words, mix, shingles, text_blocks
 from fleetwise.sources.tables import read_table
 
@@ -20,6 +20,7 @@ SIMILAR_PERCENT = 80
 # A repeated paragraph always meets its copy; one at 0.8 does in 19 of 20
 # cases, and a changed passage has a paragraph per sentence to be found by.
 BANDS, BAND_ROWS = 3, 2
+BLOCK = 1024  # paragraphs are small sets, so many fit in a tile
 
 
 class Paragraphs:
@@ -71,29 +72,57 @@ class Paragraphs:
 
 
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The buckets of each text; paragraphs in a row that share one count once."""
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for start, _, data, bounds in text_blocks(batch.column("text")):
             found = Paragraphs(data, bounds)
-            columns = [found.buckets().ravel(), np.repeat(ids[start + found.owner], BANDS).astype(np.int64), np.repeat(found.at, BANDS)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "doc_id", "at"])
+            buckets = found.buckets()
+            new = np.ones(buckets.shape, dtype=bool)
+            new[1:] = (buckets[1:] != buckets[:-1]) | (found.owner[1:] != found.owner[:-1])[:, None]
+            owner = np.repeat(found.owner, BANDS)[new.ravel()]
+            yield pa.RecordBatch.from_arrays([pa.array(buckets[new]), pa.array(ids[start + owner].astype(np.int64))], ["bucket", "doc_id"])
+
+
+def _digest(members: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(members)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The proposed paragraphs of each text with their full sets of shingles."""
+    """The paragraphs of each text that have one of its shared buckets, with a digest of their shingles."""
     for batch in batches:
-        proposed = batch.column("proposed").to_pylist()
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for start, stop, data, bounds in text_blocks(batch.column("text")):
             found = Paragraphs(data, bounds)
-            wanted = np.concatenate([np.sort(np.array(p, dtype=np.int64)) + (i << 40) for i, p in enumerate(proposed[start:stop])])
-            rows = np.flatnonzero(np.isin(found.at + (found.owner << 40), wanted))
-            sets = [np.unique(found.runs[a:b]) for a, b in zip(found.low[rows], found.high[rows])]
+            shared = batch.column("shared").slice(start, stop - start).flatten().to_numpy()
+            rows = np.flatnonzero(np.isin(found.buckets(), shared).any(axis=1))
+            digests = [_digest(np.unique(found.runs[a:b])) for a, b in zip(found.low[rows], found.high[rows])]
             buckets = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS), pa.array(found.buckets()[rows].ravel()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[start + found.owner[rows]]), pa.array(found.at[rows]), pa.array(found.size[rows]),
-                 pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()), buckets, pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["doc_id", "at", "size", "digest", "buckets", "members"])
+                [pa.array(ids[start + found.owner[rows]]), pa.array(found.at[rows]), pa.array(found.size[rows]), pa.array(digests, pa.binary()), buckets],
+                ["doc_id", "at", "size", "digest", "buckets"])
+
+
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The full set of shingles of each wanted paragraph, once for each bucket where it meets others."""
+    names = ["node", "owner", "family", "blocks"]
+    for batch in batches:
+        for start, stop, data, bounds in text_blocks(batch.column("text")):
+            found = Paragraphs(data, bounds)
+            places = dict(zip(zip(found.owner.tolist(), found.at.tolist()), zip(found.low.tolist(), found.high.tolist())))
+            rows, members = [], []
+            for text, wanted in enumerate(batch.column("wanted").slice(start, stop - start).to_pylist()):
+                known: dict[int, np.ndarray] = {}
+                for w in wanted:
+                    low, high = places.get((text, w["at"]), (0, 0))
+                    if w["at"] not in known:
+                        known[w["at"]] = np.unique(found.runs[low:high])
+                    # Rows may repeat a doc_id with another text, which has other paragraphs there.
+                    if _digest(known[w["at"]]) == w["digest"]:
+                        rows.append([w[n] for n in names])
+                        members.append(known[w["at"]].tobytes())
+            columns = np.array(rows, dtype=np.int64).reshape(-1, len(names)).T
+            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), pa.array(members, pa.binary())], [*names, "members"])
 
 
 def repeated_passages(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -110,23 +139,26 @@ def repeated_passages(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFr
     words, and rows without a doc_id, repeat nothing.
     """
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    seen = materialise(texts.mapInArrow(_propose, "bucket long, doc_id long, at long"), "seen")
+    seen = texts.mapInArrow(_propose, "bucket long, doc_id long")
     # Minima and maxima combine before the shuffle and a join can split a hot bucket; a window could do neither.
     shared = seen.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     met = seen.join(materialise(shared.select("bucket"), "shared"), "bucket", "left_semi")
-    proposed = materialise(met.groupBy("doc_id").agg(F.collect_set("at").alias("proposed")), "proposed")
-    described = texts.join(proposed.hint("merge"), "doc_id").mapInArrow(
-        _describe, "doc_id long, at long, size long, digest binary, buckets array<long>, members binary")
-    paragraphs = materialise(described, "paragraphs")
-    variants = materialise(paragraphs.groupBy("digest").agg(
-        F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.first("buckets").alias("buckets"), F.first("members").alias("members"))
-        .withColumn("node", F.monotonically_increasing_id()), "variants")
-    families = candidate_families(variants.select("node", F.explode("buckets").alias("bucket")))
-    # A variant that several documents have may link with any other, so it gets an owner of its own.
-    owner = F.when(F.col("owner") == F.col("last"), F.col("owner")).otherwise(F.lit(-1) - F.col("node")).alias("owner")
-    sets = variants.select("node", owner, "members").join(families, "node")
+    met = materialise(met.groupBy("doc_id").agg(F.collect_set("bucket").alias("shared")), "met")
+    texts = materialise(texts.join(met.hint("merge"), "doc_id"), "texts")
+    paragraphs = materialise(texts.mapInArrow(_describe, "doc_id long, at long, size long, digest binary, buckets array<long>"), "paragraphs")
+
+    # Equal paragraphs are one variant.  One that several documents have may link with any other, so it gets an owner of its own.
+    owner = F.when(F.col("first.doc_id") == F.col("last"), F.col("last")).otherwise(F.lit(-1) - F.col("node"))
+    variants = paragraphs.groupBy("digest").agg(F.min(F.struct("doc_id", "at", "buckets")).alias("first"), F.max("doc_id").alias("last"))
+    variants = materialise(variants.withColumn("node", F.monotonically_increasing_id()).select("digest", "node", owner.alias("owner"), "first"), "variants")
+    placed = variants.select("digest", "node", "owner", "first.doc_id", "first.at", F.explode("first.buckets").alias("family"))
+    families = placed.groupBy("family").agg(F.min("owner").alias("least"), F.max("owner").alias("most"), F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))
+    families = materialise(families.where("least < most").select("family", "blocks"), "families")
+    wanted = placed.join(families, "family").groupBy("doc_id").agg(F.collect_list(F.struct("at", "digest", "node", "owner", "family", "blocks")).alias("wanted"))
+    sets = texts.select("doc_id", "text").join(materialise(wanted, "wanted").hint("merge"), "doc_id").select("text", "wanted").mapInArrow(
+        _full_sets, "node long, owner long, family long, blocks long, members binary")
     found = connected_components(links_within(sets, percent))
-    grouped = variants.join(found, "node", "left").select("digest", "owner", F.coalesce("component", "node").alias("passage"))
+    grouped = variants.join(found, "node", "left").select("digest", F.col("first.doc_id").alias("owner"), F.coalesce("component", "node").alias("passage"))
     keepers = materialise(grouped.groupBy("passage").agg(F.min("owner").alias("kept_in")), "keepers")
     fates = materialise(grouped.select("digest", "passage").join(keepers, "passage").select("digest", "kept_in"), "fates")
     return paragraphs.select("doc_id", "at", "size", "digest").join(fates, "digest").where("doc_id <> kept_in").select("doc_id", "at", "size", "kept_in")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetwise.llm.components import connected_components, materialise
 
 BLOCK = 128
-_COLUMNS_AT_ONCE = 1 << 14
+_CELLS_AT_ONCE = 1 << 22
 
 
 def candidate_families(buckets: DataFrame) -> DataFrame:
@@ -105,10 +105,10 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
     row, column = row[column >= 0], column[column >= 0]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    common = np.zeros((n, n), dtype=np.int64)
-    for start in range(0, int(shared.sum()), _COLUMNS_AT_ONCE):
-        low, high = np.searchsorted(column, [start, start + _COLUMNS_AT_ONCE])
-        has = np.zeros((n, min(_COLUMNS_AT_ONCE, int(shared.sum()) - start)), dtype=np.float32)
+    common, width = np.zeros((n, n), dtype=np.int64), max(1, _CELLS_AT_ONCE // n)
+    for start in range(0, int(shared.sum()), width):
+        low, high = np.searchsorted(column, [start, start + width])
+        has = np.zeros((n, min(width, int(shared.sum()) - start)), dtype=np.float32)
         has[row[low:high], column[low:high] - start] = 1
         common += (has @ has.T).astype(np.int64)
     return common
