@@ -13,13 +13,15 @@ from fleetwise.llm import byte_bpe, minhash_dedup, mixing, passages, toxicity
 from fleetwise.llm.components import materialise
 from fleetwise.sources.tables import read_table
 
+SIMILAR_PERCENT = 80  # a training corpus gains nothing from documents that are this much alike
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.drop_toxic(spark, docs, sf_dir)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return minhash_dedup.drop_near_duplicates(docs)
+    return minhash_dedup.drop_near_duplicates(docs, percent=SIMILAR_PERCENT)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

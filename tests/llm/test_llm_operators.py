@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fleetwise.llm import (byte_bpe, embedding_dedup, fingerprints, license_scan, minhash_dedup, mixing, passages, token_counts,
                            token_files, toxicity, training_order)
 from fleetwise.llm.components import connected_components
@@ -68,6 +69,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect()) == sorted(i for i in sets if expected[i] == i)
 
 
+def test_corpus_drops_documents_that_are_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(104)]
+    near = [*words[:50], "x", *words[51:80], "y", *words[81:]]  # 90 of 110 shingles in common
+    docs = spark.createDataFrame([(1, " ".join(words), "s"), (2, " ".join(near), "s")], DOCS)
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_superminhash_estimates_similarity():
     sets = [np.arange(0, 300, dtype=np.uint64), np.arange(100, 400, dtype=np.uint64), np.arange(3, dtype=np.uint64)]
     signs = minhash_dedup.superminhash(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), 1000)
