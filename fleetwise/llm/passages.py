@@ -1,4 +1,4 @@
-"""Remove passages that repeat across documents: MinHash banding over paragraphs, exact checks, components."""
+"""Remove passages that repeat across documents: anchors propose, comparisons with the first holder find the true ends."""
 
 from __future__ import annotations
 
@@ -6,162 +6,250 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.llm.components import connected_components, materialise
-from fleetwise.llm.similar_sets import links_within
+from fleetwise.llm.components import materialise
 from fleetwise.llm.words import SHINGLE, SPACED, find_words, mix, shingles, text_blocks
 from fleetwise.sources.tables import read_table
 
-PARAGRAPH_WORDS = 50
+PASSAGE_WORDS = 50
 SIMILAR_PERCENT = 80
-# A repeated paragraph always meets its copy; one at 0.8 does in 19 of 20
-# cases, and a changed passage has a paragraph per sentence to be found by.
-BANDS, BAND_ROWS = 3, 2
-BLOCK = 1024  # paragraphs are small sets, so many fit in a tile
-
-
-class Paragraphs:
-    """The paragraphs of a block of texts: from each start of a sentence, whole sentences of at least 50 words together.
-
-    They overlap, so a passage is found wherever in a text it was put.  A
-    sentence ends at ``.``, ``!``, ``?`` or a line break.  One that runs on for
-    longer also starts anew at words picked by their hash, and a paragraph
-    never exceeds 100 words.
-    """
-
-    def __init__(self, data: np.ndarray, bounds: np.ndarray):
-        words = find_words(data, bounds, SPACED)
-        n, hashes, owner = len(words.starts), words.hashes(), words.owners()
-        opens = np.zeros(n + 1, dtype=bool)
-        opens[words.first] = True
-        if n:
-            breaks = np.concatenate([[0], np.cumsum(data == 10)])
-            opens[1:n] |= np.isin(data[words.ends[:-1] - 1], list(b".!?")) | (breaks[words.starts[1:]] > breaks[words.ends[:-1]])
-            sentences = np.flatnonzero(opens)
-            long = np.repeat(np.diff(sentences) > PARAGRAPH_WORDS, np.diff(sentences))
-            opens[:n] |= long & (hashes % np.uint64(16) == 0)
-        edges = np.flatnonzero(opens)
-        first = edges[:-1] if len(edges) else edges
-        last_word = words.first[1:][owner[first]]
-        first, last_word = first[first + PARAGRAPH_WORDS <= last_word], last_word[first + PARAGRAPH_WORDS <= last_word]
-        stop = edges[np.searchsorted(edges, first + PARAGRAPH_WORDS)] if len(first) else first
-        stop = np.minimum(np.minimum(stop, last_word), first + 2 * PARAGRAPH_WORDS)
-        self.owner = owner[first]
-        self.at = words.starts[first] - bounds[self.owner]
-        self.size = words.ends[stop - 1] - words.starts[first]
-        self.runs, runs_first = shingles(hashes, words.first)
-        self.low = first - words.first[self.owner] + runs_first[self.owner]
-        self.high = self.low + (stop - first) - SHINGLE + 1
-
-    def buckets(self) -> np.ndarray:
-        """Each paragraph's bucket in each band, from least hashes over the paragraph's run of shingles."""
-        out = np.zeros((len(self.low), BANDS), dtype=np.uint64)
-        if len(self.low):
-            reach = 32  # three stretches of it cover any paragraph
-            places = (self.low, (self.low + self.high - reach) // 2, self.high - reach)
-            for k in range(BANDS * BAND_ROWS):
-                least = mix(self.runs ^ np.uint64((k + 1) * 0xA24BAED4963EE407 & (1 << 64) - 1))
-                for step in (1, 2, 4, 8, 16):
-                    least[:-step] = np.minimum(least[:-step], least[step:])
-                band = k // BAND_ROWS
-                out[:, band] = mix(out[:, band] * np.uint64(31) + np.minimum.reduce([least[p] for p in places]) + np.uint64(band))
-        return out.view(np.int64)
+# Two passages of 50 words at 0.8 differ in one place at most, longer ones in
+# one per 40 words, so they always have 25 words in a row in common.  Any 25
+# words hold 16 runs of 10, and the least of those by hash is an anchor: no
+# such pair is missed by chance.
+ANCHOR_WORDS, ANCHOR_CHOICE = 10, 16
+STRETCH = 256  # words of the first holder that are compared at once, with a passage's length around them
+_LAST = np.iinfo(np.uint64).max
+_PLACES = "key long, doc_id long, at long"
+
+
+def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each word on; the last ones run over the end."""
+    padded, total = np.concatenate([hashes, np.zeros(size, np.uint64)]), np.zeros(len(hashes), np.uint64)
+    for k in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + padded[k : k + len(hashes)]
+    return mix(total)
+
+
+def anchors(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words where anchors start, and the anchors' hashes: each the least of some ``ANCHOR_CHOICE`` neighbours."""
+    grams = _grams(hashes, ANCHOR_WORDS)
+    whole = np.arange(len(hashes)) + ANCHOR_WORDS <= np.repeat(first[1:], np.diff(first))
+    grams[~whole] = _LAST
+    edge = np.full(ANCHOR_CHOICE - 1, _LAST)
+    least = np.concatenate([edge, grams, edge])
+    for step in (1, 2, 4, 8):
+        least = np.minimum(least[:-step], least[step:])
+    for step in (1, 2, 4, 8):  # the greatest of the minima around a gram is the gram itself if one of them chose it
+        least = np.maximum(least[:-step], least[step:])
+    at = np.flatnonzero((least == grams) & whole)
+    return at, grams[at]
 
 
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The buckets of each text; paragraphs in a row that share one count once."""
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for start, _, data, bounds in text_blocks(batch.column("text")):
-            found = Paragraphs(data, bounds)
-            buckets = found.buckets()
-            new = np.ones(buckets.shape, dtype=bool)
-            new[1:] = (buckets[1:] != buckets[:-1]) | (found.owner[1:] != found.owner[:-1])[:, None]
-            owner = np.repeat(found.owner, BANDS)[new.ravel()]
-            yield pa.RecordBatch.from_arrays([pa.array(buckets[new]), pa.array(ids[start + owner].astype(np.int64))], ["bucket", "doc_id"])
-
-
-def _digest(members: np.ndarray) -> bytes:
-    return xxhash.xxh3_128_digest(members)
-
-
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The paragraphs of each text that have one of its shared buckets, with a digest of their shingles."""
-    for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        for start, stop, data, bounds in text_blocks(batch.column("text")):
-            found = Paragraphs(data, bounds)
-            shared = batch.column("shared").slice(start, stop - start).flatten().to_numpy()
-            rows = np.flatnonzero(np.isin(found.buckets(), shared).any(axis=1))
-            digests = [_digest(np.unique(found.runs[a:b])) for a, b in zip(found.low[rows], found.high[rows])]
-            buckets = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS), pa.array(found.buckets()[rows].ravel()))
+            words = find_words(data, bounds, SPACED)
+            at, keys = anchors(words.hashes(), words.first)
+            owner = words.owners()[at]
+            enough = np.diff(words.first)[owner] >= PASSAGE_WORDS
+            at, keys, owner = at[enough], keys[enough], owner[enough]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[start + found.owner[rows]]), pa.array(found.at[rows]), pa.array(found.size[rows]), pa.array(digests, pa.binary()), buckets],
-                ["doc_id", "at", "size", "digest", "buckets"])
+                [pa.array(keys.view(np.int64)), pa.array(ids[start + owner].astype(np.int64)), pa.array(at - words.first[owner])], ["key", "doc_id", "at"])
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The full set of shingles of each wanted paragraph, once for each bucket where it meets others."""
-    names = ["node", "owner", "family", "blocks"]
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of the first holder's words around the common anchors."""
+    last, hashes = None, np.zeros(0, np.uint32)
     for batch in batches:
-        for start, stop, data, bounds in text_blocks(batch.column("text")):
-            found = Paragraphs(data, bounds)
-            places = dict(zip(zip(found.owner.tolist(), found.at.tolist()), zip(found.low.tolist(), found.high.tolist())))
-            rows, members = [], []
-            for text, wanted in enumerate(batch.column("wanted").slice(start, stop - start).to_pylist()):
-                known: dict[int, np.ndarray] = {}
-                for w in wanted:
-                    low, high = places.get((text, w["at"]), (0, 0))
-                    if w["at"] not in known:
-                        known[w["at"]] = np.unique(found.runs[low:high])
-                    # Rows may repeat a doc_id with another text, which has other paragraphs there.
-                    if _digest(known[w["at"]]) == w["digest"]:
-                        rows.append([w[n] for n in names])
-                        members.append(known[w["at"]].tobytes())
-            columns = np.array(rows, dtype=np.int64).reshape(-1, len(names)).T
-            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), pa.array(members, pa.binary())], [*names, "members"])
+        texts, pieces, origins = batch.column("text"), [], []
+        for k, (low, high) in enumerate(zip(batch.column("low").to_pylist(), batch.column("high").to_pylist())):
+            if (text := texts[k].as_py()) != last:  # rows of one holder follow each other
+                last, data = text, np.frombuffer(text.encode(), np.uint8)
+                hashes = find_words(data, np.array([0, len(data)]), SPACED).hashes().astype(np.uint32)
+            origins.append(max(0, low - PASSAGE_WORDS))
+            pieces.append(hashes[origins[-1] : high + ANCHOR_WORDS + PASSAGE_WORDS].tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("doc_id", "head", "first", "last")), pa.array(origins, pa.int64()), pa.array(pieces, pa.binary())],
+            ["doc_id", "head", "first", "last", "origin", "words"])
+
+
+def _similar_stretches(common: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Stretches from one common shingle to another whose gaps are few enough for the similarity."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], common, [False]]).astype(np.int8)))
+    runs = [(int(a), int(b), int(b - a)) for a, b in zip(edges[::2], edges[1::2])]
+    merged = True
+    while merged:
+        merged, out = False, []
+        for run in runs:
+            if out:
+                start, _, n = out[-1]
+                # Both sides with a share s in common have a similarity of s / (2 - s).
+                if (n + run[2]) * (100 + percent) >= 2 * percent * (run[1] - start):
+                    out[-1], merged = (start, run[1], n + run[2]), True
+                    continue
+            out.append(run)
+        runs = out
+    return [(a, b) for a, b, _ in runs]
+
+
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    x, y = np.unique(x), np.unique(y)
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both * 100 >= percent * (len(x) + len(y) - both)
+
+
+def similar_stretches(ours: np.ndarray, theirs: np.ndarray, percent: int) -> list[tuple[int, int, int, int]]:
+    """Similar stretches of two lists of shingles that a passage can have in common: start and end in ``ours`` and in ``theirs``."""
+    least, found = (PASSAGE_WORDS - SHINGLE + 1) * 2 * percent / (100 + percent), []
+    for a, b in _similar_stretches(np.isin(ours, theirs), percent):
+        if b - a < least:
+            continue
+        for c, d in _similar_stretches(np.isin(theirs, ours[a:b]), percent):
+            if d - c < least:
+                continue
+            for e, f in _similar_stretches(np.isin(ours[a:b], theirs[c:d]), percent):
+                if f - e < least:
+                    continue
+                if _similar(ours[a + e : a + f], theirs[c:d], percent):
+                    found.append((a + e, a + f, c, d))
+                elif percent < 100:  # words that repeat within a passage can outweigh its gaps: leave the gaps out
+                    found += [(a + e + w, a + e + x, c + y, c + z) for w, x, y, z in similar_stretches(ours[a + e : a + f], theirs[c:d], 100)]
+    return found
+
+
+def _beyond(ours: np.ndarray, theirs: np.ndarray) -> tuple[int, int]:
+    """How far both go on with the same words after one that was changed, added or left out."""
+    best = 0, 0, 0
+    for i, j in ((1, 1), (1, 0), (0, 1)):
+        n = min(SHINGLE - 1, len(ours) - i, len(theirs) - j)
+        same = int(np.logical_and.accumulate(ours[i : i + n] == theirs[j : j + n]).sum()) if n > 0 else 0
+        best = max(best, (same, i + same, j + same)) if same else best
+    return best[1:]
+
+
+def similar_passages(ours: np.ndarray, theirs: np.ndarray, our_runs: np.ndarray, their_runs: np.ndarray, percent: int) -> list[tuple[int, int, int, int]]:
+    """Passages of 50 words and more that two lists of words share: start and end in ``ours`` and in ``theirs``.
+
+    A change near a passage's end leaves no common shingle beyond it, so short
+    stretches are followed past such a change.
+    """
+    found = []
+    for a, b, c, d in similar_stretches(our_runs, their_runs, percent):
+        b, d = b + SHINGLE - 1, d + SHINGLE - 1
+        if b - a < PASSAGE_WORDS:
+            i, j = _beyond(ours[b:], theirs[d:])
+            b, d = b + i, d + j
+        if b - a < PASSAGE_WORDS:
+            i, j = _beyond(ours[:a][::-1], theirs[:c][::-1])
+            a, c = a - i, c - j
+        if b - a >= PASSAGE_WORDS and _similar(our_runs[a : b - SHINGLE + 1], their_runs[c : d - SHINGLE + 1], percent):
+            found.append((a, b, c, d))
+    return found
+
+
+def _compare(percent: int):
+    """Find the true ends of each match with a first holder.
+
+    Where the common words are too few for a passage, other documents may
+    still share more.  They go on with these words too, so such a match yields
+    longer anchors, across its ends, for those documents to meet by.
+    """
+    names = ["doc_id", "at", "size", "word", "words", "kept_in", "kept_word", "key"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_pylist()
+            for start, stop, data, bounds in text_blocks(batch.column("text")):
+                words = find_words(data, bounds, SPACED)
+                hashes = words.hashes().astype(np.uint32).astype(np.uint64)
+                runs, runs_first = shingles(hashes, words.first)
+                longer = {n: _grams(hashes, ANCHOR_WORDS + n) for n in (1, 3)}
+                rows = []
+                for text, pieces in enumerate(batch.column("pieces").slice(start, stop - start).to_pylist()):
+                    doc, begin, n_words = ids[start + text], int(words.first[text]), int(words.first[text + 1] - words.first[text])
+                    for p in pieces:
+                        low = max(0, p["first"] - PASSAGE_WORDS)
+                        ours = runs[runs_first[text] + low : min(runs_first[text + 1], runs_first[text] + p["last"] + ANCHOR_WORDS + PASSAGE_WORDS)]
+                        their_words = np.frombuffer(p["words"], np.uint32).astype(np.uint64)
+                        theirs, _ = shingles(their_words, np.array([0, len(their_words)]))
+                        common, done = np.isin(ours, theirs), np.zeros(len(ours), bool)
+                        our_words = hashes[begin + low : begin + low + len(ours) + SHINGLE - 1]
+                        for a, b, c, d in similar_passages(our_words, their_words, ours, theirs, percent) if common.sum() * 2 > PASSAGE_WORDS else ():
+                            done[a : b - SHINGLE + 1] = True
+                            word, end = low + a, low + b
+                            at, size = words.starts[begin + word], words.ends[begin + end - 1] - words.starts[begin + word]
+                            rows.append((doc, at - bounds[text], size, word, end - word, p["head"], p["origin"] + (c + d) // 2, 0))
+                        edges = np.flatnonzero(np.diff(np.concatenate([[False], common & ~done, [False]]).astype(np.int8)))
+                        for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
+                            length = b - a + SHINGLE - 1
+                            if length < ANCHOR_WORDS or done[max(0, a - 1) : b + 1].any():
+                                continue
+                            for n in (1, 3) if length >= PASSAGE_WORDS - 5 else (3,):
+                                for side, word in enumerate((low + a - n, low + b + SHINGLE - 1 - ANCHOR_WORDS)):
+                                    if 0 <= word <= n_words - ANCHOR_WORDS - n:
+                                        salt = np.uint64((p["head"] * 4 + side * 2 + n // 2) * 0xA24BAED4963EE407 & (1 << 64) - 1)
+                                        key = int(mix(longer[n][begin + word : begin + word + 1] ^ salt).view(np.int64)[0])
+                                        rows.append((doc, 0, 0, word, 0, None, 0, key))
+                columns = list(zip(*rows)) if rows else [[]] * len(names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+    return run
+
+
+def _keepers(found: DataFrame) -> DataFrame:
+    """Follow each passage to the document that keeps it, where the first holder's copy repeats another's."""
+    while True:
+        held = found.select(F.col("doc_id").alias("kept_in"), F.col("word").alias("from"), (F.col("word") + F.col("words")).alias("to"),
+                            F.struct(F.col("kept_in").alias("doc"), F.col("kept_word").alias("word")).alias("next")).distinct()
+        inside = (F.col("kept_word") >= F.col("from")) & (F.col("kept_word") < F.col("to"))
+        places = found.select("kept_in", "kept_word").distinct()
+        moved = materialise(places.join(held, "kept_in").where(inside).groupBy("kept_in", "kept_word").agg(F.min("next").alias("next")), "moved")
+        if moved.isEmpty():
+            return found
+        found = materialise(found.join(moved, ["kept_in", "kept_word"], "left").select(
+            "doc_id", "at", "size", "word", "words", F.coalesce("next.doc", "kept_in").alias("kept_in"), F.coalesce("next.word", "kept_word").alias("kept_word")), "found")
 
 
 def repeated_passages(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """Find paragraphs of 50 words and more that several documents share, exactly or nearly.
+    """Find passages of 50 words and more that several documents share, exactly or nearly.
 
-    Two paragraphs of different documents are linked if the Jaccard
-    similarity of their five-word shingles reaches ``percent``.  In each
-    component of links the document with the smallest doc_id keeps its text;
-    every other one repeats it.
+    A passage may start and end at any word.  Two passages of different
+    documents are the same if the Jaccard similarity of their five-word
+    shingles reaches ``percent``.  The document with the smallest doc_id keeps
+    its text; every other one repeats it.
 
-    Returns a row per repeating paragraph: ``doc_id``, ``at`` and ``size`` (its
+    Returns a row per repeating passage: ``doc_id``, ``at`` and ``size`` (its
     place in the text's UTF-8 bytes) and ``kept_in``, the document that keeps
-    the passage.  Paragraphs overlap.  Texts that are null or shorter than 50
+    the passage.  Passages may overlap.  Texts that are null or shorter than 50
     words, and rows without a doc_id, repeat nothing.
     """
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    seen = texts.mapInArrow(_propose, "bucket long, doc_id long")
-    # Minima and maxima combine before the shuffle and a join can split a hot bucket; a window could do neither.
-    shared = seen.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    met = seen.join(materialise(shared.select("bucket"), "shared"), "bucket", "left_semi")
-    met = materialise(met.groupBy("doc_id").agg(F.collect_set("bucket").alias("shared")), "met")
-    texts = materialise(texts.join(met.hint("merge"), "doc_id"), "texts")
-    paragraphs = materialise(texts.mapInArrow(_describe, "doc_id long, at long, size long, digest binary, buckets array<long>"), "paragraphs")
-
-    # Equal paragraphs are one variant.  One that several documents have may link with any other, so it gets an owner of its own.
-    owner = F.when(F.col("first.doc_id") == F.col("last"), F.col("last")).otherwise(F.lit(-1) - F.col("node"))
-    variants = paragraphs.groupBy("digest").agg(F.min(F.struct("doc_id", "at", "buckets")).alias("first"), F.max("doc_id").alias("last"))
-    variants = materialise(variants.withColumn("node", F.monotonically_increasing_id()).select("digest", "node", owner.alias("owner"), "first"), "variants")
-    placed = variants.select("digest", "node", "owner", "first.doc_id", "first.at", F.explode("first.buckets").alias("family"))
-    families = placed.groupBy("family").agg(F.min("owner").alias("least"), F.max("owner").alias("most"), F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))
-    families = materialise(families.where("least < most").select("family", "blocks"), "families")
-    wanted = placed.join(families, "family").groupBy("doc_id").agg(F.collect_list(F.struct("at", "digest", "node", "owner", "family", "blocks")).alias("wanted"))
-    sets = texts.select("doc_id", "text").join(materialise(wanted, "wanted").hint("merge"), "doc_id").select("text", "wanted").mapInArrow(
-        _full_sets, "node long, owner long, family long, blocks long, members binary")
-    found = connected_components(links_within(sets, percent))
-    grouped = variants.join(found, "node", "left").select("digest", F.col("first.doc_id").alias("owner"), F.coalesce("component", "node").alias("passage"))
-    keepers = materialise(grouped.groupBy("passage").agg(F.min("owner").alias("kept_in")), "keepers")
-    fates = materialise(grouped.select("digest", "passage").join(keepers, "passage").select("digest", "kept_in"), "fates")
-    return paragraphs.select("doc_id", "at", "size", "digest").join(fates, "digest").where("doc_id <> kept_in").select("doc_id", "at", "size", "kept_in")
+    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    places, found = materialise(texts.mapInArrow(_propose, _PLACES), "places"), None
+    while True:
+        # Minima and maxima combine before the shuffle and a join can split a hot key; a window could do neither.
+        heads = places.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("head"), F.max("doc_id").alias("most")).where("head.doc_id < most")
+        heads = materialise(heads.select("key", F.col("head.doc_id").alias("head"), F.col("head.at").alias("head_at")), "heads")
+        if heads.isEmpty():
+            break
+        met = places.join(heads, "key").where("doc_id <> head").groupBy("doc_id", "head", F.expr(f"head_at div {STRETCH}").alias("stretch")).agg(
+            F.min("at").alias("first"), F.max("at").alias("last"), F.min("head_at").alias("low"), F.max("head_at").alias("high"))
+        held = materialise(met, "met").join(texts.withColumnRenamed("doc_id", "head").hint("merge"), "head")
+        pieces = held.select("doc_id", "head", "first", "last", "low", "high", "text").mapInArrow(
+            _cut_out, "doc_id long, head long, first long, last long, origin long, words binary")
+        pieces = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("head", "first", "last", "origin", "words")).alias("pieces"))
+        compared = texts.join(pieces.hint("merge"), "doc_id").select("doc_id", "text", "pieces").mapInArrow(
+            _compare(percent), "doc_id long, at long, size long, word long, words long, kept_in long, kept_word long, key long")
+        compared = materialise(compared, "compared")
+        matches = compared.where("kept_in IS NOT NULL").drop("key")
+        found = matches if found is None else found.unionByName(matches)
+        places = compared.where("kept_in IS NULL").select("key", "doc_id", F.col("word").alias("at")).distinct()
+    if found is None:
+        return places.select("doc_id", "at", F.col("at").alias("size"), F.col("doc_id").alias("kept_in")).where("false")
+    return _keepers(found).select("doc_id", "at", "size", "kept_in").distinct()
 
 
 def _cut(text: str, at: list[int], size: list[int]) -> str:

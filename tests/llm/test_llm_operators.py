@@ -95,6 +95,34 @@ def test_passages_are_found_wherever_they_stand(spark):
     assert all(left[i] == t for i, t, _ in rows if i not in (51, 52))
 
 
+def test_passages_are_found_in_the_middle_of_sentences(spark):
+    rows, expected = [], {}
+    for k in range(40):
+        passage = text(12).split()[: 51 + k % 20]
+        changed = (25, 2, len(passage) - 3)[k % 3]
+        near = passage[:changed] + ["changed"] + passage[changed + 1 :] if k % 2 else passage
+        for i, words in ((2 * k, passage), (2 * k + 1, near)):
+            host = text(20).split()
+            at = rnd.randrange(len(host))
+            rows.append((i, " ".join(host[:at] + words + host[at:]), "s"))
+        expected[2 * k + 1] = (2 * k, " ".join(near))
+    # A third document that quotes only the middle of a passage doesn't hide it.
+    passage = text(12).split()[:52]
+    rows += [(100, f"{text(9)} {' '.join(passage[3:48])} {text(9)}", "s"), *((i, f"{text(9)} {' '.join(passage)} {text(9)}", "s") for i in (101, 102))]
+    expected[102] = (101, " ".join(passage))
+    texts = {i: t.encode() for i, t, _ in rows}
+    found = {r.doc_id: (r.kept_in, texts[r.doc_id][r.at : r.at + r.size].decode()) for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found.keys() == expected.keys()
+    for i, (kept_in, passage) in expected.items():  # a change near an end may become the end
+        assert found[i][0] == kept_in and found[i][1] in passage and len(found[i][1].split()) >= max(50, len(passage.split()) - 3)
+
+
+def test_passages_of_one_repeated_word_are_found(spark):
+    rows = [(i, f"{text(1)} {'la ' * 60}{text(1)} {'la ' * 60}", "s") for i in range(2)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {rows[r.doc_id][1].encode()[r.at : r.at + r.size] for r in found} == {b" ".join([b"la"] * 60)}
+
+
 def test_vectors_equal_brute_force(spark):
     gen = np.random.default_rng(1)
     base = gen.normal(size=(40, 16))
