@@ -117,6 +117,20 @@ def test_passages_are_found_in_the_middle_of_sentences(spark):
         assert found[i][0] == kept_in and found[i][1] in passage and len(found[i][1].split()) >= max(50, len(passage.split()) - 3)
 
 
+def test_no_similar_passage_lacks_a_common_anchor():
+    for k in range(1000):
+        passage = [rnd.getrandbits(63) for _ in range(50 + k % 11)]
+        at = rnd.randrange(len(passage))
+        near = passage[:at] + [rnd.getrandbits(63)] * (k % 3 > 0) + passage[at + (k % 3 < 2) :]
+        keys = []
+        for words in (passage, near):
+            host = [rnd.getrandbits(63) for _ in range(80)]
+            cut = rnd.randrange(80)
+            hashes = np.array(host[:cut] + words + host[cut:], dtype=np.uint64)
+            keys.append(set(passages.anchors(hashes, np.array([0, len(hashes)]))[1].tolist()))
+        assert keys[0] & keys[1]
+
+
 def test_passages_of_one_repeated_word_are_found(spark):
     rows = [(i, f"{text(1)} {'la ' * 60}{text(1)} {'la ' * 60}", "s") for i in range(2)]
     found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
