@@ -137,7 +137,8 @@ def distinct_readings(raw: DataFrame) -> DataFrame:
 def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Apply every cleaning rule to its table; row counts never change.
 
-    Technicians and readings are kept as loaded; work orders keep their
+    Technicians are kept as loaded, and so are readings unless their dates are
+    still text; work orders keep their
     repeated rows so that the cleaned table still reconciles with the export.
     """
     out = dict(raw)
@@ -147,4 +148,6 @@ def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
         out["aircraft_master"] = clean_aircraft_master(raw["aircraft_master"])
     if "parts_inventory" in raw:
         out["parts_inventory"] = clean_parts_inventory(raw["parts_inventory"])
+    if "sensor_flight_data" in raw and isinstance(raw["sensor_flight_data"].schema["reading_date"].dataType, T.StringType):
+        out["sensor_flight_data"] = parse_iso_date(raw["sensor_flight_data"], "reading_date")
     return out

@@ -65,30 +65,10 @@ def total_mro_cost(wo: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return out.withColumn("total_mro_cost", F.col("total_labour_cost") + F.col("total_overhead_cost"))
 
 
-def avg_delay_days(wo: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return _agg(wo, by, mean_of("delay_days").alias("avg_delay_days"))
-
-
-def aog_count(wo: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return _agg(wo, by, F.count_if(is_aog()).alias("aog_count"))
-
-
 def closed_pct(wo: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _agg(wo, by, pct(F.count_if(F.col("status") == CLOSED), F.count(F.lit(1))).alias("closed_pct"))
 
 
-def fleet_overview_cards(wo: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The four overview cards in one pass: MRO cost, AOG count, mean delay,
-    closed share."""
-    return _agg(
-        wo, by,
-        (money_total("labour_cost_inr") + money_total("overhead_cost_inr")).alias("total_mro_cost"),
-        F.count_if(is_aog()).alias("aog_count"),
-        mean_of("delay_days").alias("avg_delay_days"),
-        pct(F.count_if(F.col("status") == CLOSED), F.count(F.lit(1))).alias("closed_pct"),
-    )
-
-
 def fleet_health_overview(wo: DataFrame, ac: DataFrame) -> DataFrame:
     """Overview cards for the whole fleet and for each airline slice.
 

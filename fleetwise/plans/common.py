@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwise.operators import cleaning
-from fleetwise.sources.tables import read_table
+from fleetwise.sources.tables import is_clean_layer, read_table
+
+OPEN_YEAR = "open_year"  # by which the clean work orders are partitioned
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,11 +16,15 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean work orders, each exact repeat counted once."""
+    if is_clean_layer(data_dir):
+        return raw(spark, data_dir, "work_orders").drop(OPEN_YEAR)
     return cleaning.clean_distinct_work_orders(raw(spark, data_dir, "work_orders"))
 
 
 def aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned fleet register."""
+    if is_clean_layer(data_dir):
+        return raw(spark, data_dir, "aircraft_master")
     return cleaning.clean_aircraft_master(raw(spark, data_dir, "aircraft_master"))
 
 
@@ -28,6 +34,8 @@ def technicians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engine readings, one row per sensor_record_id, NaN as null."""
+    if is_clean_layer(data_dir):
+        return raw(spark, data_dir, "sensor_flight_data")
     return cleaning.distinct_readings(raw(spark, data_dir, "sensor_flight_data"))
 
 

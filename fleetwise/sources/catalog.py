@@ -14,26 +14,27 @@ def create_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
-def save_tables(tables: Mapping[str, DataFrame], database: str, location: str | None = None) -> None:
+def save_tables(tables: Mapping[str, DataFrame], database: str, location: str | None = None,
+                partition_by: Mapping[str, str] | None = None, bucket_by: Mapping[str, tuple[int, str]] | None = None) -> None:
     """Store each table under its name, replacing an earlier table.
 
     With ``location`` the tables keep their files in ``location/<name>``
     (external tables), so a rerun in a fresh session replaces them in place.
+    ``partition_by`` names a table's partition column, ``bucket_by`` its
+    number of buckets and their column.
     """
     for name, df in tables.items():
         writer = df.write.mode("overwrite")
+        if name in (partition_by or {}):
+            writer = writer.partitionBy(partition_by[name])
+        if name in (bucket_by or {}):
+            buckets, column = bucket_by[name]
+            writer = writer.bucketBy(buckets, column).sortBy(column)
         if location:
             writer = writer.option("path", f"{location.rstrip('/')}/{name}")
         writer.saveAsTable(f"`{database}`.`{name}`")
 
 
-def catalog_tables(spark: SparkSession, database: str, tables: Mapping[str, DataFrame],
-                   location: str | None = None) -> None:
-    """Create the database if absent and store the tables in it."""
-    create_database(spark, database)
-    save_tables(tables, database, location)
-
-
 def load_raw_tables(spark: SparkSession, csv_paths: Mapping[str, str], database: str,
                     location: str | None = None) -> DataFrame:
     """Read each table's CSV with its declared schema (stopping on malformed
@@ -54,6 +55,12 @@ def catalog_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def store_views(spark: SparkSession, database: str, views: Mapping[str, str]) -> None:
+    """Create or replace views that stay in the catalog; each is given by its query."""
+    for name, query in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {query}")
+
+
 def view_row_counts(spark: SparkSession, names) -> DataFrame:
     """One (view_name, row_count) row per named view or table."""
     out = None

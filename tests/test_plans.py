@@ -8,7 +8,7 @@ import re
 import pytest
 
 from conftest import sf_dir
-from fleetwise.plans import checks, cleaning, economics, measures, profiling, sensors, views
+from fleetwise.plans import checks, cleaning, economics, history, maintenance, measures, profiling, sensors, views
 
 JOBS = [
     views.work_order_kpi, views.type_delay_overrun_summary, views.aircraft_risk_summary, views.delay_analysis,
@@ -27,6 +27,10 @@ JOBS = [
     sensors.roc_auc, sensors.roc_auc_approx, sensors.risk_score_per_reading, sensors.risk_summary,
     sensors.risk_ranking, sensors.fleet_risk_cards, sensors.risk_category_counts, sensors.aircraft_risk_comparison,
     sensors.anomalies_by_aircraft,
+    maintenance.technician_workload, maintenance.parts_reorder_report, maintenance.aog_downtime_by_month,
+    maintenance.cost_buildup, maintenance.aog_early_warning, maintenance.anomaly_within_14_days,
+    history.engine_state_before_job, history.base_load_by_day, history.repeat_defects, history.time_to_next_aog,
+    history.c_check_due_list,
 ]
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
