@@ -1,4 +1,4 @@
-"""Remove passages that repeat across documents: anchors propose, comparisons with the first holder find the true ends."""
+"""Remove passages that repeat across documents: paragraphs of 25 words collide by MinHash, and comparisons find the true ends."""
 
 from __future__ import annotations
 
@@ -15,12 +15,17 @@ from fleetwise.sources.tables import read_table
 
 PASSAGE_WORDS = 50
 SIMILAR_PERCENT = 80
-# Two passages of 50 words at 0.8 differ in one place at most, longer ones in
-# one per 40 words, so they always have 25 words in a row in common.  Any 25
-# words hold 16 runs of 10, and the least of those by hash is an anchor: no
-# such pair is missed by chance.
+# Any 25 words in a row are a paragraph.  Its MinHash is the least hash of its
+# 16 runs of 10 words, one band of one row.  That is tuned for full recall: two
+# passages of 50 words at 0.8 differ in one place at most, longer ones in one
+# per 40 words, so they always have a whole paragraph in common.  Neighbouring
+# paragraphs mostly share their MinHash, which is kept once, as an anchor.
 ANCHOR_WORDS, ANCHOR_CHOICE = 10, 16
-STRETCH = 256  # words of the first holder that are compared at once, with a passage's length around them
+STRETCH = 256  # words of the first holder that are compared at once
+# Words around the common anchors that a comparison sees: a passage's length past the farthest end of what is in common.
+AROUND = PASSAGE_WORDS + 20
+NEAR = 32  # places this close see the same passages
+WORD_BYTES = 2  # a comparison looks at five words in a row at least, so short hashes do
 _LAST = np.iinfo(np.uint64).max
 _PLACES = "key long, doc_id long, at long"
 
@@ -48,33 +53,30 @@ def anchors(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, grams[at]
 
 
-def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as the short hashes of its words; texts that are too short for a passage are left out."""
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        for start, _, data, bounds in text_blocks(batch.column("text")):
+        for start, stop, data, bounds in text_blocks(batch.column("text")):
             words = find_words(data, bounds, SPACED)
-            at, keys = anchors(words.hashes(), words.first)
-            owner = words.owners()[at]
-            enough = np.diff(words.first)[owner] >= PASSAGE_WORDS
-            at, keys, owner = at[enough], keys[enough], owner[enough]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(ids[start + owner].astype(np.int64)), pa.array(at - words.first[owner])], ["key", "doc_id", "at"])
+            hashes = words.hashes().astype(np.uint16)
+            long = np.flatnonzero(np.diff(words.first) >= PASSAGE_WORDS)
+            packed = [hashes[words.first[i] : words.first[i + 1]].tobytes() for i in long]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(start + long)), pa.array(packed, pa.binary())], ["doc_id", "words"])
+
+
+def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of short hashes in one array, and where each begins."""
+    return np.frombuffer(b"".join(packed), np.uint16).astype(np.uint64), np.cumsum([0, *(len(p) // WORD_BYTES for p in packed)])
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashes of the first holder's words around the common anchors."""
-    last, hashes = None, np.zeros(0, np.uint32)
+def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, pieces, origins = batch.column("text"), [], []
-        for k, (low, high) in enumerate(zip(batch.column("low").to_pylist(), batch.column("high").to_pylist())):
-            if (text := texts[k].as_py()) != last:  # rows of one holder follow each other
-                last, data = text, np.frombuffer(text.encode(), np.uint8)
-                hashes = find_words(data, np.array([0, len(data)]), SPACED).hashes().astype(np.uint32)
-            origins.append(max(0, low - PASSAGE_WORDS))
-            pieces.append(hashes[origins[-1] : high + ANCHOR_WORDS + PASSAGE_WORDS].tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("doc_id", "head", "first", "last")), pa.array(origins, pa.int64()), pa.array(pieces, pa.binary())],
-            ["doc_id", "head", "first", "last", "origin", "words"])
+        ids = batch.column("doc_id").to_numpy()
+        for start in range(0, batch.num_rows, 512):
+            hashes, first = _unpack(batch.column("words").slice(start, 512).to_pylist())
+            at, keys = anchors(hashes, first)
+            owner = np.searchsorted(first, at, side="right") - 1
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[start + owner]), pa.array(at - first[owner])], ["key", "doc_id", "at"])
 
 
 def _similar_stretches(common: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -151,55 +153,88 @@ def similar_passages(ours: np.ndarray, theirs: np.ndarray, our_runs: np.ndarray,
     return found
 
 
-def _compare(percent: int):
+_PAIR = ("doc_id", "start", "ours", "head", "head_start", "theirs")
+
+
+def _compare(percent: int, first: bool):
     """Find the true ends of each match with a first holder.
 
     Where the common words are too few for a passage, other documents may
-    still share more.  They go on with these words too, so such a match yields
-    longer anchors, across its ends, for those documents to meet by.
+    still share more.  They go on with these words too, at one end for at
+    least half of what is missing.  So such a match yields longer anchors,
+    across its ends, for those documents to meet by; the ``first`` time also
+    hardly longer ones, as a change may stand close by.  The words around go
+    along, so that no document is read again.
     """
-    names = ["doc_id", "at", "size", "word", "words", "kept_in", "kept_word", "key"]
+    names = ["doc_id", "word", "words", "digest", "kept_in", "kept_word", "key", "at", "start", "around"]
+    types = [*[pa.int64()] * 9, pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
-            for start, stop, data, bounds in text_blocks(batch.column("text")):
-                words = find_words(data, bounds, SPACED)
-                hashes = words.hashes().astype(np.uint32).astype(np.uint64)
-                runs, runs_first = shingles(hashes, words.first)
-                longer = {n: _grams(hashes, ANCHOR_WORDS + n) for n in (1, 3)}
+            for offset in range(0, batch.num_rows, 1024):
+                pairs = batch.slice(offset, 1024)
+                (ours, our_first), (theirs, their_first) = (_unpack(pairs.column(c).to_pylist()) for c in ("ours", "theirs"))
+                (our_runs, our_at), (their_runs, their_at) = shingles(ours, our_first), shingles(theirs, their_first)
                 rows = []
-                for text, pieces in enumerate(batch.column("pieces").slice(start, stop - start).to_pylist()):
-                    doc, begin, n_words = ids[start + text], int(words.first[text]), int(words.first[text + 1] - words.first[text])
-                    for p in pieces:
-                        low = max(0, p["first"] - PASSAGE_WORDS)
-                        ours = runs[runs_first[text] + low : min(runs_first[text + 1], runs_first[text] + p["last"] + ANCHOR_WORDS + PASSAGE_WORDS)]
-                        their_words = np.frombuffer(p["words"], np.uint32).astype(np.uint64)
-                        theirs, _ = shingles(their_words, np.array([0, len(their_words)]))
-                        common, done = np.isin(ours, theirs), np.zeros(len(ours), bool)
-                        our_words = hashes[begin + low : begin + low + len(ours) + SHINGLE - 1]
-                        for a, b, c, d in similar_passages(our_words, their_words, ours, theirs, percent) if common.sum() * 2 > PASSAGE_WORDS else ():
-                            done[a : b - SHINGLE + 1] = True
-                            word, end = low + a, low + b
-                            at, size = words.starts[begin + word], words.ends[begin + end - 1] - words.starts[begin + word]
-                            rows.append((doc, at - bounds[text], size, word, end - word, p["head"], p["origin"] + (c + d) // 2, 0))
-                        edges = np.flatnonzero(np.diff(np.concatenate([[False], common & ~done, [False]]).astype(np.int8)))
-                        for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-                            length = b - a + SHINGLE - 1
-                            if length < ANCHOR_WORDS or done[max(0, a - 1) : b + 1].any():
-                                continue
-                            for n in (1, 3) if length >= PASSAGE_WORDS - 5 else (3,):
-                                for side, word in enumerate((low + a - n, low + b + SHINGLE - 1 - ANCHOR_WORDS)):
-                                    if 0 <= word <= n_words - ANCHOR_WORDS - n:
-                                        salt = np.uint64((p["head"] * 4 + side * 2 + n // 2) * 0xA24BAED4963EE407 & (1 << 64) - 1)
-                                        key = int(mix(longer[n][begin + word : begin + word + 1] ^ salt).view(np.int64)[0])
-                                        rows.append((doc, 0, 0, word, 0, None, 0, key))
-                columns = list(zip(*rows)) if rows else [[]] * len(names)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+                for i, (doc, low, head, origin) in enumerate(zip(*(pairs.column(c).to_pylist() for c in ("doc_id", "start", "head", "head_start")))):
+                    words, their_words = ours[our_first[i] : our_first[i + 1]], theirs[their_first[i] : their_first[i + 1]]
+                    runs, others = our_runs[our_at[i] : our_at[i + 1]], their_runs[their_at[i] : their_at[i + 1]]
+                    common, done = np.isin(runs, others), np.zeros(len(runs), bool)
+                    for a, b, c, d in similar_passages(words, their_words, runs, others, percent) if common.sum() * 2 > PASSAGE_WORDS else ():
+                        done[a : b - SHINGLE + 1] = True
+                        rows.append((doc, low + a, b - a, int(words[a:b].sum()), head, origin + (c + d) // 2, None, None, None, None))
+                    edges = np.flatnonzero(np.diff(np.concatenate([[False], common & ~done, [False]]).astype(np.int8)))
+                    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
+                        length = b - a + SHINGLE - 1
+                        if length < ANCHOR_WORDS or done[max(0, a - 1) : b + 1].any():
+                            continue
+                        missing = max(1, (PASSAGE_WORDS - length + 1) // 2)
+                        for n in {missing, 3} if first else (missing,):
+                            for side, word in enumerate((a - n, b + SHINGLE - 1 - ANCHOR_WORDS)):
+                                if 0 <= word <= len(words) - ANCHOR_WORDS - n:
+                                    salt = np.uint64(((head * 2 + side) * PASSAGE_WORDS + n) * 0xA24BAED4963EE407 & (1 << 64) - 1)
+                                    key = int(mix(_grams(words[word : word + ANCHOR_WORDS + n], ANCHOR_WORDS + n)[:1] ^ salt).view(np.int64)[0])
+                                    from_, to = max(0, word - AROUND), word + ANCHOR_WORDS + AROUND
+                                    rows.append((doc, None, None, None, None, None, key, low + word, low + from_, words[from_:to].astype(np.uint16).tobytes()))
+                columns = list(zip(*rows)) if rows else [()] * len(names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     return run
 
 
+def _first_pairs(hashed: DataFrame) -> DataFrame:
+    """Documents beside the first holder of an anchor they share, with the words around their common anchors.
+
+    Minima combine before the shuffle and joins can be split, so an anchor
+    that very many documents share is no hot spot.
+    """
+    places = hashed.mapInArrow(_propose, _PLACES)
+    heads = places.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("head"), F.count("*").alias("n")).where("n > 1")
+    heads = materialise(heads.select("key", F.col("head.doc_id").alias("head"), F.col("head.at").alias("head_at")), "heads")
+    met = places.join(heads.hint("merge"), "key").where("doc_id <> head").groupBy("doc_id", "head", F.expr(f"head_at div {STRETCH}").alias("stretch")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.min("head_at").alias("low"), F.max("head_at").alias("high"))
+    met = materialise(met, "met").withColumns({"start": F.greatest(F.lit(0), F.col("first") - AROUND), "head_start": F.greatest(F.lit(0), F.col("low") - AROUND)})
+
+    def piece(start: str, last: str) -> F.Column:
+        length = F.col(last) + ANCHOR_WORDS + AROUND - F.col(start)
+        return F.substring("words", (F.col(start) * WORD_BYTES + 1).cast("int"), (length * WORD_BYTES).cast("int"))
+
+    # Both joins deal the hashed words out by doc_id, which Spark does once.
+    ours = met.alias("m").join(hashed.alias("h").hint("merge"), F.col("m.doc_id") == F.col("h.doc_id")).select(
+        "m.doc_id", "head", "start", "head_start", "high", piece("start", "last").alias("ours"))
+    return ours.alias("m").join(hashed.alias("h").hint("merge"), F.col("m.head") == F.col("h.doc_id")).select(
+        "m.doc_id", "start", "ours", "head", "head_start", piece("head_start", "high").alias("theirs"))
+
+
+def _next_pairs(places: DataFrame) -> DataFrame:
+    """The same for places that bring the words around them along: one pair for all that are close together."""
+    heads = places.groupBy("key").agg(F.min(F.struct("doc_id", "at", "start", "around")).alias("first"), F.max("doc_id").alias("most")).where("first.doc_id < most")
+    met = places.join(heads.hint("merge"), "key").where("doc_id <> first.doc_id")
+    widest = F.max_by(F.struct("start", "around", "first"), F.octet_length("around") + F.octet_length("first.around"))
+    close = met.groupBy("doc_id", F.col("first.doc_id").alias("head"), F.expr(f"at div {NEAR}"), F.expr(f"first.at div {NEAR}")).agg(widest.alias("pair"))
+    return close.select("doc_id", "pair.start", F.col("pair.around").alias("ours"), "head", F.col("pair.first.start").alias("head_start"), F.col("pair.first.around").alias("theirs"))
+
+
 def _keepers(found: DataFrame) -> DataFrame:
     """Follow each passage to the document that keeps it, where the first holder's copy repeats another's."""
     while True:
@@ -211,7 +246,29 @@ def _keepers(found: DataFrame) -> DataFrame:
         if moved.isEmpty():
             return found
         found = materialise(found.join(moved, ["kept_in", "kept_word"], "left").select(
-            "doc_id", "at", "size", "word", "words", F.coalesce("next.doc", "kept_in").alias("kept_in"), F.coalesce("next.word", "kept_word").alias("kept_word")), "found")
+            "doc_id", "word", "words", "digest", F.coalesce("next.doc", "kept_in").alias("kept_in"), F.coalesce("next.word", "kept_word").alias("kept_word")), "found")
+
+
+def _free_name(df: DataFrame, name: str) -> str:
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
+def find_passages(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """What ``repeated_passages`` returns, with a ``digest`` of each passage's words."""
+    hashed = materialise(docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(_hash_words, "doc_id long, words binary"), "hashed_words")
+    result = "doc_id long, word long, words long, digest long, kept_in long, kept_word long, key long, at long, start long, around binary"
+    pairs, found = _first_pairs(hashed), None
+    while True:
+        compared = materialise(pairs.select(*_PAIR).mapInArrow(_compare(percent, found is None), result), "compared")
+        matches = compared.where("kept_in IS NOT NULL").drop("key", "at", "start", "around")
+        found = matches if found is None else found.unionByName(matches)
+        widest = F.max_by(F.struct("start", "around"), F.octet_length("around"))
+        places = compared.where("key IS NOT NULL").groupBy("key", "doc_id", "at").agg(widest.alias("seen")).select("key", "doc_id", "at", "seen.start", "seen.around")
+        if places.isEmpty():
+            return _keepers(found).select("doc_id", "word", "words", "digest", "kept_in").distinct()
+        pairs = _next_pairs(places)
 
 
 def repeated_passages(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -222,42 +279,26 @@ def repeated_passages(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFr
     shingles reaches ``percent``.  The document with the smallest doc_id keeps
     its text; every other one repeats it.
 
-    Returns a row per repeating passage: ``doc_id``, ``at`` and ``size`` (its
-    place in the text's UTF-8 bytes) and ``kept_in``, the document that keeps
-    the passage.  Passages may overlap.  Texts that are null or shorter than 50
-    words, and rows without a doc_id, repeat nothing.
+    Returns a row per repeating passage: ``doc_id``, ``word`` and ``words`` (its
+    first word, from 0, and their number) and ``kept_in``, the document that
+    keeps the passage.  Passages may overlap.  Texts that are null or shorter
+    than 50 words, and rows without a doc_id, repeat nothing.  Rows that repeat
+    a doc_id don't repeat each other; each of their texts is compared with
+    other documents.  Other columns are ignored.
     """
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    places, found = materialise(texts.mapInArrow(_propose, _PLACES), "places"), None
-    while True:
-        # Minima and maxima combine before the shuffle and a join can split a hot key; a window could do neither.
-        heads = places.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("head"), F.max("doc_id").alias("most")).where("head.doc_id < most")
-        heads = materialise(heads.select("key", F.col("head.doc_id").alias("head"), F.col("head.at").alias("head_at")), "heads")
-        if heads.isEmpty():
-            break
-        met = places.join(heads, "key").where("doc_id <> head").groupBy("doc_id", "head", F.expr(f"head_at div {STRETCH}").alias("stretch")).agg(
-            F.min("at").alias("first"), F.max("at").alias("last"), F.min("head_at").alias("low"), F.max("head_at").alias("high"))
-        held = materialise(met, "met").join(texts.withColumnRenamed("doc_id", "head").hint("merge"), "head")
-        pieces = held.select("doc_id", "head", "first", "last", "low", "high", "text").mapInArrow(
-            _cut_out, "doc_id long, head long, first long, last long, origin long, words binary")
-        pieces = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("head", "first", "last", "origin", "words")).alias("pieces"))
-        compared = texts.join(pieces.hint("merge"), "doc_id").select("doc_id", "text", "pieces").mapInArrow(
-            _compare(percent), "doc_id long, at long, size long, word long, words long, kept_in long, kept_word long, key long")
-        compared = materialise(compared, "compared")
-        matches = compared.where("kept_in IS NOT NULL").drop("key")
-        found = matches if found is None else found.unionByName(matches)
-        places = compared.where("kept_in IS NULL").select("key", "doc_id", F.col("word").alias("at")).distinct()
-    if found is None:
-        return places.select("doc_id", "at", F.col("at").alias("size"), F.col("doc_id").alias("kept_in")).where("false")
-    return _keepers(found).select("doc_id", "at", "size", "kept_in").distinct()
+    return find_passages(docs, percent).drop("digest").distinct()
 
 
-def _cut(text: str, at: list[int], size: list[int]) -> str:
-    data = (text or "").encode()
-    keep = np.ones(len(data), dtype=bool)
-    for start, n in zip(at, size):
-        keep[start : start + n] = False
-    return np.frombuffer(data, dtype=np.uint8)[keep].tobytes().decode()
+def _cut(text: str, passages: list[dict]) -> str:
+    """The text without its passages; those that stand in another text of the same doc_id don't fit and are left."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    words = find_words(data, np.array([0, len(data)]), SPACED)
+    hashes, keep = words.hashes().astype(np.uint16).astype(np.int64), np.ones(len(data), dtype=bool)
+    for p in passages:
+        last = p["word"] + p["words"] - 1
+        if last < len(hashes) and hashes[p["word"] : last + 1].sum() == p["digest"]:
+            keep[words.starts[p["word"]] : words.ends[last]] = False
+    return data[keep].tobytes().decode()
 
 
 def drop_repeated_passages(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -266,17 +307,18 @@ def drop_repeated_passages(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> D
     Returns all rows and columns of ``docs``; a text that loses a passage keeps
     the rest as it was, and ``n_chars``, if there is one, follows the new text.
     """
-    spans = repeated_passages(docs, percent).groupBy("doc_id").agg(F.collect_list("at").alias("_at"), F.collect_list("size").alias("_size"))
-    joined = docs.join(materialise(spans, "spans").hint("merge"), "doc_id", "left").select(*docs.columns, "_at", "_size")
+    own, name = _free_name(docs, "passages"), _free_name(docs, "passage_doc")
+    spans = find_passages(docs, percent).groupBy(F.col("doc_id").alias(name)).agg(F.collect_set(F.struct("word", "words", "digest")).alias(own))
+    joined = docs.join(materialise(spans, "spans").hint("merge"), F.col("doc_id") == F.col(name), "left").drop(name)
     text = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, size, columns = batch.column("_at").to_pylist(), batch.column("_size").to_pylist(), batch.columns[:-2]
-            if any(at):
-                texts = [t if a is None else _cut(t, a, s) for t, a, s in zip(batch.column("text").to_pylist(), at, size)]
+            passages, columns = batch.column(len(batch.columns) - 1).to_pylist(), batch.columns[:-1]
+            if any(passages):
+                texts = [t if t is None or not p else _cut(t, p) for t, p in zip(columns[text].to_pylist(), passages)]
                 columns[text] = pa.array(texts, columns[text].type)
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-2])
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
 
     cut = joined.mapInArrow(run, docs.schema)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut

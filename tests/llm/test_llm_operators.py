@@ -110,8 +110,8 @@ def test_passages_are_found_in_the_middle_of_sentences(spark):
     passage = text(12).split()[:52]
     rows += [(100, f"{text(9)} {' '.join(passage[3:48])} {text(9)}", "s"), *((i, f"{text(9)} {' '.join(passage)} {text(9)}", "s") for i in (101, 102))]
     expected[102] = (101, " ".join(passage))
-    texts = {i: t.encode() for i, t, _ in rows}
-    found = {r.doc_id: (r.kept_in, texts[r.doc_id][r.at : r.at + r.size].decode()) for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    texts = {i: t.split() for i, t, _ in rows}
+    found = {r.doc_id: (r.kept_in, " ".join(texts[r.doc_id][r.word : r.word + r.words])) for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
     assert found.keys() == expected.keys()
     for i, (kept_in, passage) in expected.items():  # a change near an end may become the end
         assert found[i][0] == kept_in and found[i][1] in passage and len(found[i][1].split()) >= max(50, len(passage.split()) - 3)
@@ -134,7 +134,7 @@ def test_no_similar_passage_lacks_a_common_anchor():
 def test_passages_of_one_repeated_word_are_found(spark):
     rows = [(i, f"{text(1)} {'la ' * 60}{text(1)} {'la ' * 60}", "s") for i in range(2)]
     found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
-    assert {rows[r.doc_id][1].encode()[r.at : r.at + r.size] for r in found} == {b" ".join([b"la"] * 60)}
+    assert {" ".join(rows[r.doc_id][1].split()[r.word : r.word + r.words]) for r in found} == {" ".join(["la"] * 60)}
 
 
 def test_vectors_equal_brute_force(spark):
