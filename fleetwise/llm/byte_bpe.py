@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,14 +12,19 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwise.llm.words import mix, run_hashes
 from fleetwise.sources.tables import read_table
 
+# What ``split_words`` follows.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED_WORDS = 1 << 17
+SIGN, LETTER, NUMBER, WHITE = range(4)
+ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
+_REMEMBERED_WORDS = 1 << 20
 _TEXTS_AT_ONCE = 256
 
 
@@ -33,32 +37,54 @@ class Vocabulary:
     def __post_init__(self):
         self.byte_pairs = np.array([self.ranks.get(bytes((a, b)), -1) for a in range(256) for b in range(256)])
         self.entries = {rank: entry for entry, rank in self.ranks.items()}
+        spelled = [self.entries.get(rank, b"") for rank in range(max(self.entries) + 1)]
+        sizes = np.array([len(entry) for entry in spelled])
+        # All entries in a row, with each one's start and size by rank.
+        self.spelled = np.frombuffer(b"".join(spelled), np.uint8), np.cumsum(sizes) - sizes, sizes
 
 
 @lru_cache(maxsize=1)
-def _splitters() -> tuple[re.Pattern, regex.Pattern]:
-    """The split pattern for texts of the basic plane, spelled out as ranges (over twice as fast), and for any text.
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """The class of each code point that the split pattern tells apart, and a random value for hashes.
 
     White space is Unicode's, as in the library that the rank files are made for.
     """
-    pattern = SPLIT_PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"[\p{White_Space}]").replace(r"\S", r"[^\p{White_Space}]")
-    plane = "".join(chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000)
-    short = pattern
-    for name in (r"\p{L}", r"\p{N}", r"\p{White_Space}"):
-        ranges = "".join(f"\\u{ord(m[0][0]):04x}-\\u{ord(m[0][-1]):04x}" for m in _runs(name, plane))
-        short = short.replace(f" ?{name}+", f" ?[{ranges}]+").replace(name, ranges)
-    return re.compile(short), regex.compile(pattern)
+    classes = np.full(0x110000, SIGN, dtype=np.uint8)
+    for start, stop in ((0, 0xD800), (0xE000, 0x110000)):  # all but the surrogates
+        every = "".join(map(chr, range(start, stop)))
+        for kind, name in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (WHITE, r"\p{White_Space}")):
+            for run in regex.finditer(f"{name}+", every):
+                classes[start + run.start() : start + run.end()] = kind
+    return classes, mix(np.arange(1, 0x110001, dtype=np.uint64))
 
 
-def _runs(name: str, plane: str) -> Iterator[regex.Match]:
-    """Runs of consecutive characters of a class; the surrogates' gap holds none of any."""
-    return regex.finditer(f"{name}+", plane)
+def split_words(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the matches of the split pattern start, for texts that lie side by side as code points.
 
-
-def split_words(text: str) -> list[str]:
-    short, full = _splitters()
-    in_plane = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
-    return (short if in_plane else full).findall(text)
+    A run of one class is a match, and a single blank before it belongs to it.
+    Other white space before it stands alone, apart from what comes earlier.
+    An apostrophe that opens a match takes the ending after it along.
+    """
+    kind, n = _characters()[0][codes], len(codes)
+    first = np.zeros(n + 1, dtype=bool)  # of a text
+    first[bounds] = True
+    starts = np.concatenate([[True], kind[1:] != kind[:-1]]) | first[:n]
+    white = kind == WHITE
+    ahead = np.flatnonzero(white[:-1] & ~white[1:] & ~first[1:n])  # the last white space before something else
+    starts[ahead] = True
+    blank = ahead[codes[ahead] == ord(" ")]
+    starts[blank + 1] = False
+    marks = np.flatnonzero((codes == ord("'")) & starts)
+    padded = np.concatenate([codes, np.zeros(2, codes.dtype)])
+    for ending in ENDINGS:
+        letters = [ord(c) for c in ending]
+        found = marks[np.all([padded[marks + 1 + k] == c for k, c in enumerate(letters)], axis=0)]
+        found = found[np.searchsorted(bounds, found, side="right") == np.searchsorted(bounds, found + len(letters), side="right")]
+        starts[found + 1] = False
+        rest = found + 1 + len(letters)
+        rest = rest[rest < n]
+        starts[rest[kind[rest] == LETTER]] = True
+    return np.flatnonzero(starts)
 
 
 def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> list[list[int]]:
@@ -142,30 +168,64 @@ def read_vocabulary(ranks_file: bytes) -> Vocabulary:
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())})
 
 
+def _gather(items: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Join slices of an array: each from ``first`` on, ``sizes`` long."""
+    ends = np.cumsum(sizes)
+    return items[np.repeat(first - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class Encoder:
-    """Encodes texts to packed little-endian 32-bit ids; remembers a bounded number of words."""
+    """Encodes blocks of texts; remembers the ids of a bounded number of words by their hashes."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [split_words(text) for text in texts]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.first, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin."""
+        joined, bounds = "".join(texts), np.cumsum([0, *map(len, texts)])
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        if not len(codes):
+            return np.zeros(0, "<u4"), np.zeros(len(bounds), np.int64)
+        starts = split_words(codes, bounds)
+        ends = np.append(starts[1:], len(codes))
+        hashes = run_hashes(_characters()[1][codes], starts, ends)
+        places = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(self.known[np.minimum(places, len(self.known) - 1)] != hashes) if len(self.known) else np.arange(len(hashes))
+        if len(new):
+            _, at = np.unique(hashes[new], return_index=True)
+            at = new[at]
+            self._learn([joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())], hashes[at])
+            places = np.searchsorted(self.known, hashes)
+        sizes = self.sizes[places]
+        ids = _gather(self.ids, self.first[places], sizes)
+        cuts = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, bounds)]
         if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
-        self._learn(set().union(*split).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: set[str]) -> None:
-        merged, spelled = [], []
-        for word in words:
-            if (rank := self.vocabulary.ranks.get(data := word.encode())) is not None:  # a whole entry is never split
-                self.known[word] = rank.to_bytes(4, "little")
-            else:
-                merged.append(word)
-                spelled.append(data)
-        for word, ids in zip(merged, replay_merges(spelled, self.vocabulary)):
-            self.known[word] = np.array(ids, dtype="<u4").tobytes()
+            self._forget()
+        return ids, cuts
+
+    def _learn(self, words: list[str], hashes: np.ndarray) -> None:
+        """Take in new words, in the order of their hashes."""
+        spelled = [word.encode() for word in words]
+        ids = [[rank] if (rank := self.vocabulary.ranks.get(data)) is not None else [] for data in spelled]  # a whole entry is never split
+        merged = [i for i, own in enumerate(ids) if not own]
+        for i, own in zip(merged, replay_merges([spelled[i] for i in merged], self.vocabulary)):
+            ids[i] = own
+        sizes = np.array([len(own) for own in ids])
+        at = np.searchsorted(self.known, hashes)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes, self.known = np.insert(self.sizes, at, sizes), np.insert(self.known, at, hashes)
+        self.ids = np.concatenate([self.ids, np.array([i for own in ids for i in own], dtype="<u4")])
+
+
+def _binary_column(items: np.ndarray, ends: np.ndarray, null: pa.Array | None = None) -> pa.Array:
+    """A column of binary values that lie side by side in memory; ``ends`` are in bytes."""
+    values = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(items))])
+    return values if null is None else pc.if_else(null, pa.scalar(None, pa.binary()), values)
 
 
 @lru_cache(maxsize=1)
@@ -187,10 +247,8 @@ def encode(docs: DataFrame, ranks_file: bytes) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 rows = batch.slice(start, _TEXTS_AT_ONCE)
-                ids = encoder.encode([text or "" for text in rows.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    ["doc_id", "n_tokens", "token_ids"])
+                ids, cuts = encoder.encode([text or "" for text in rows.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(cuts)), _binary_column(ids, cuts * 4)], ["doc_id", "n_tokens", "token_ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, token_ids binary")
 
@@ -204,13 +262,18 @@ def decode(tokens: DataFrame, ranks_file: bytes) -> DataFrame:
     schema = tokens.drop("decoded").withColumn("decoded", F.lit(None).cast("binary")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = read_vocabulary(ranks_file).entries
+        spelled, first, sizes = read_vocabulary(ranks_file).spelled
         for batch in batches:
             for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 rows = batch.slice(start, _TEXTS_AT_ONCE)
-                texts = [None if ids is None else b"".join(map(spelled.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                         for ids in rows.column("token_ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.binary())], [*rows.schema.names, "decoded"])
+                packed = rows.column("token_ids")
+                ids = np.frombuffer(b"".join(packed.drop_null().to_pylist()), "<u4")
+                if len(ids) and (ids.max() >= len(sizes) or not sizes[ids].all()):
+                    raise ValueError("token_ids hold an id that the vocabulary lacks")
+                counts = np.array([len(x or b"") // 4 for x in packed.to_pylist()])
+                ends = np.concatenate([[0], np.cumsum(sizes[ids])])[np.concatenate([[0], np.cumsum(counts)])]
+                texts = _binary_column(_gather(spelled, first[ids], sizes[ids]), ends, packed.is_null())
+                yield pa.RecordBatch.from_arrays([*rows.columns, texts], [*rows.schema.names, "decoded"])
 
     return tokens.drop("decoded").mapInArrow(run, schema)
 

@@ -88,4 +88,5 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = encode(read_table(spark, data_dir, "documents"), vocabulary())
     written = materialise(write_token_stream(tokens, scratch_path(spark, "token_stream")), "places")
     counts = count_tokens(written.where("items IS NOT NULL").select("path", "items"))
-    return written.select("path", "place", "doc_id").join(counts, ["path", "place"]).select("doc_id", "n_tokens", "path", "place")
+    # Both sides have a row per document, too many to broadcast.
+    return written.select("path", "place", "doc_id").hint("merge").join(counts, ["path", "place"]).select("doc_id", "n_tokens", "path", "place")

@@ -24,6 +24,12 @@ def create(folder: str, prefix: str) -> tuple[str, pa.NativeFile]:
     return f"{folder}/{name}", system.open_output_stream(f"{path}/{name}")
 
 
+def finish(made: str, path: str) -> None:
+    """Give a complete file its final name; of several attempts at one file, which are all equal, the last stays."""
+    system, old = fs.FileSystem.from_uri(made)
+    system.move(old, fs.FileSystem.from_uri(path)[1])
+
+
 def read(path: str, offset: int, size: int) -> bytes:
     """``size`` bytes from ``offset``, or fewer at the end of the file."""
     system, name = fs.FileSystem.from_uri(path)

@@ -6,9 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetwise.llm import token_files
 from fleetwise.llm.byte_bpe import encode, vocabulary
@@ -20,8 +20,8 @@ from fleetwise.sources.tables import read_table
 
 SEQUENCE = 1024
 SEED = 17
+SHARD_SEQUENCES = 16384
 _ROUNDS = 4
-_PART_BITS = 32
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -43,28 +43,26 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def pack_sequences(tokens: DataFrame, length: int = SEQUENCE, separator: int = END_OF_DOCUMENT, key: int = SEED) -> DataFrame:
+def pack_sequences(tokens: DataFrame, length: int = SEQUENCE, separator: int = END_OF_DOCUMENT) -> DataFrame:
     """Join each partition's documents, a separator after each, and cut them into sequences of ``length`` ids.
 
     The last sequence of a partition is filled up with separators.  Returns
-    ``place`` (the sequence's place in the permutation of all that the
-    partitions could hold), ``shard``, ``doc_ids`` and ``ids`` (packed).
+    ``part``, ``n`` (the sequence's number in it, from 0), ``doc_ids`` and
+    ``ids`` (packed and compressed).  Repeated rows are packed one by one.
     """
-    parts = tokens.rdd.getNumPartitions()
-    kind, size = token_files.item_type(separator), parts << _PART_BITS
+    kind = token_files.item_type(separator)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, done = TaskContext.get().partitionId() << _PART_BITS, 0
+        part, done, compress = TaskContext.get().partitionId(), 0, zstandard.ZstdCompressor(1).compress
         left, owners = np.zeros(0, dtype=kind), []  # owners: (where its ids end, doc_id)
 
         def cut(data: np.ndarray) -> pa.RecordBatch:
             n, ends, ids = len(data) // length, [e for e, _ in owners], [i for _, i in owners]
             low = np.searchsorted(ends, np.arange(n) * length, side="right")
             high = np.searchsorted(ends, np.arange(1, n + 1) * length, side="left") + 1
-            place = permute(np.arange(first + done, first + done + n), size, key)
             return pa.RecordBatch.from_arrays(
-                [pa.array(place), pa.array(place >> _PART_BITS), pa.array([ids[a:b] for a, b in zip(low, high)], pa.list_(pa.int64())),
-                 pa.array([row.tobytes() for row in data[: n * length].reshape(n, length)], pa.binary())], ["place", "shard", "doc_ids", "ids"])
+                [pa.array([part] * n, pa.int64()), pa.array(range(done, done + n), pa.int64()), pa.array([ids[a:b] for a, b in zip(low, high)], pa.list_(pa.int64())),
+                 pa.array([compress(row.tobytes()) for row in data[: n * length].reshape(n, length)], pa.binary())], ["part", "n", "doc_ids", "ids"])
 
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
@@ -84,42 +82,56 @@ def pack_sequences(tokens: DataFrame, length: int = SEQUENCE, separator: int = E
         if len(left):
             yield cut(np.concatenate([left, np.full(length - len(left), separator, dtype=kind)]))
 
-    return tokens.select("doc_id", "token_ids").mapInArrow(pack, "place long, shard long, doc_ids array<long>, ids binary")
+    return tokens.select("doc_id", "token_ids").mapInArrow(pack, "part long, n long, doc_ids array<long>, ids binary")
 
 
-def write_training_order(sequences: DataFrame, folder: str) -> DataFrame:
-    """Write packed sequences in the order of their places, one flat file per shard.
+def shard_path(folder: str, shard: int) -> str:
+    return f"{folder}/shard-{shard:08d}.bin"
 
-    Each shard is a range of places.  All sequences have one size, so the
-    n-th of a file starts at n times that size, and a reader that stopped at
-    slot s goes on from there.  Returns a row per sequence: ``slot`` (its
-    number in training order, from 0), ``path``, ``offset``, ``doc_ids``.
+
+def write_training_order(sequences: DataFrame, folder: str, key: int = SEED, per_shard: int = SHARD_SEQUENCES) -> DataFrame:
+    """Write packed sequences in a random order, ``per_shard`` to a flat file.
+
+    The sequences are counted first.  A keyed permutation of exactly their
+    number then gives each its slot.  Slot s stands in file s div ``per_shard``
+    (see ``shard_path``), as its number s mod ``per_shard``; all sequences have
+    one size, so a reader that stopped at a slot goes on from there.  Returns a
+    row per sequence: ``slot``, ``path``, ``offset`` and ``doc_ids``.
     """
-    ordered = sequences.repartition("shard").sortWithinPartitions("shard", "place")
+    sequences = materialise(sequences, "packed")
+    counts = sorted(sequences.groupBy("part").count().collect())  # a row per task that packed
+    first = dict(zip((part for part, _ in counts), np.cumsum([0, *(n for _, n in counts)]).tolist()))
+    total = sum(n for _, n in counts)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            index = np.array([first[part] for part in batch.column("part").to_pylist()], dtype=np.int64) + batch.column("n").to_numpy()
+            slot = permute(index, total, key)
+            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(slot // per_shard), batch.column("doc_ids"), batch.column("ids")], ["slot", "shard", "doc_ids", "ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, path, shard, offset = None, None, None, 0
+        file, made, shard, expand = None, None, None, zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            paths, offsets = [], []
-            for own, ids in zip(batch.column("shard").to_pylist(), batch.column("ids")):
+            sizes = []
+            for own, ids in zip(batch.column("shard").to_pylist(), batch.column("ids").to_pylist()):
                 if own != shard:
                     if file is not None:
                         file.close()
-                    (path, file), shard, offset = token_files.create(folder, f"shard-{own:06d}"), own, 0
-                file.write(ids.as_buffer())
-                paths.append(path)
-                offsets.append(offset)
-                offset += len(ids.as_buffer())
-            yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("place"), pa.array(paths, pa.string()), pa.array(offsets, pa.int64()), batch.column("doc_ids")],
-                                             ["shard", "place", "path", "offset", "doc_ids"])
+                        token_files.finish(made, shard_path(folder, shard))
+                    (made, file), shard = token_files.create(folder, f"part-{own}"), own
+                data = expand(ids)
+                file.write(data)
+                sizes.append(len(data))
+            slot, owner = batch.column("slot").to_numpy(), batch.column("shard").to_pylist()
+            yield pa.RecordBatch.from_arrays([batch.column("slot"), pa.array([shard_path(folder, s) for s in owner], pa.string()),
+                                              pa.array(slot % per_shard * np.array(sizes, dtype=np.int64)), batch.column("doc_ids")], ["slot", "path", "offset", "doc_ids"])
         if file is not None:
             file.close()
+            token_files.finish(made, shard_path(folder, shard))
 
-    written = materialise(ordered.mapInArrow(write, "shard long, place long, path string, offset long, doc_ids array<long>"), "sequences")
-    shards = written.groupBy("shard").agg(F.count("*").alias("n"), F.max("offset").alias("last"))
-    ahead = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = shards.select("shard", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("first"), F.greatest(F.expr("last div greatest(n - 1, 1)"), F.lit(1)).alias("stride"))
-    return written.join(shards, "shard").select((F.col("first") + F.expr("offset div stride")).alias("slot"), "path", "offset", "doc_ids")
+    placed = sequences.mapInArrow(place, "slot long, shard long, doc_ids array<long>, ids binary")
+    ordered = placed.repartition("shard").sortWithinPartitions("slot")
+    return materialise(ordered.mapInArrow(write, "slot long, path string, offset long, doc_ids array<long>"), "sequences")
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

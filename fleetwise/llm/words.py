@@ -75,6 +75,14 @@ def _log_size(n: int) -> int:
     return max(BLOCK_BYTES.bit_length(), int(n).bit_length())
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of 64-bit values."""
+    size = _log_size(len(values))
+    prefix = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _powers(_BASE, size)[: len(values)], out=prefix[1:])
+    return mix((prefix[ends] - prefix[starts]) * _powers(_INVERSE, size)[starts])
+
+
 def find_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> Words:
     n = len(data)
     inside = np.zeros(n + 2, dtype=bool)

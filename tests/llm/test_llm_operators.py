@@ -205,8 +205,13 @@ def test_token_files_count_and_order_every_token(spark, ranks, tmp_path):
     for block in (7, 1 << 20):
         counts = token_counts.count_tokens(files, block_items=block)
         assert {r.doc_id: r.n_tokens for r in places.join(counts, ["path", "place"]).collect()} == expected
-    order = training_order.write_training_order(training_order.pack_sequences(tokens, length=64), str(tmp_path / "shards")).orderBy("slot").collect()
+    packed = training_order.pack_sequences(tokens, length=64).cache()
+    order = training_order.write_training_order(packed, str(tmp_path / "shards"), key=5, per_shard=10).orderBy("slot").collect()
     assert [r.slot for r in order] == list(range(len(order)))
+    assert all((r.path, r.offset) == (training_order.shard_path(str(tmp_path / "shards"), r.slot // 10), r.slot % 10 * 128) for r in order)
+    plain = packed.orderBy("part", "n").collect()
+    assert [order[slot].doc_ids for slot in training_order.permute(np.arange(len(plain)), len(plain), 5)] == [r.doc_ids for r in plain]
+    assert len(list((tmp_path / "shards").iterdir())) == -(-len(order) // 10)
     ids = np.concatenate([np.frombuffer(token_files.read(r.path, r.offset, 128), "<u2") for r in order])
     assert len(ids) == 64 * len(order) and (ids != token_files.END_OF_DOCUMENT).sum() == sum(expected.values())
     assert {i for r in order for i in r.doc_ids} == set(expected)
