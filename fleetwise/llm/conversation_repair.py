@@ -193,7 +193,8 @@ def repair_conversations(turns: DataFrame) -> Repair:
     order = [F.col("conv_id"), F.col("turn").asc_nulls_first(), F.col("key")]
     blocks = materialise(known.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         _cut_into_blocks, "conv_id long, part int, block int, marks binary, keys binary"), "turn_blocks")
-    parsed = materialise(blocks.drop("keys").repartition("conv_id").sortWithinPartitions("conv_id", "part", "block").mapInArrow(_parse, _PARSED), "parsed")
+    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # the blocks are small but cost time, so they aren't coalesced
+    parsed = materialise(blocks.drop("keys").repartition(tasks, "conv_id").sortWithinPartitions("conv_id", "part", "block").mapInArrow(_parse, _PARSED), "parsed")
     numbered = turns.groupBy("conv_id").agg((F.max("turn").cast("long") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps"))
     summary = parsed.where("audit IS NOT NULL").join(numbered, "conv_id").select("conv_id", F.coalesce("gaps", F.lit(0)).alias("gaps"), *_COUNTS, "audit")
     left = (parsed.select("part", "block", "top", "place", "edits").join(blocks, ["part", "block"]).select("conv_id", "top", "place", "edits", "marks", "keys")

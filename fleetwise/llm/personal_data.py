@@ -298,10 +298,15 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, certain {spans}, spans {spans}")
 
 
-def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and list the personal data in all documents."""
-    docs = read_table(spark, data_dir, "documents")
-    found = find_personal_data(docs, train(docs))
+def personal_data_report(docs: DataFrame, model: SpanModel) -> DataFrame:
+    """Count each document's certain spans by kind, with a digest of them, and list all spans as kind:start:end."""
+    found = find_personal_data(docs, model)
     listed = {c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",") for c in ("certain", "spans")}
-    counts = [F.size(F.filter("certain", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [F.expr(f"size(filter(certain, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed["certain"], 256).alias("base_sha256"), listed["spans"].alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in all documents."""
+    docs = read_table(spark, data_dir, "documents")
+    return personal_data_report(docs, train(docs))

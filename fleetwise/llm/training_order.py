@@ -53,7 +53,7 @@ def pack_sequences(tokens: DataFrame, length: int = SEQUENCE, separator: int = E
     kind = token_files.item_type(separator)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, done, compress = TaskContext.get().partitionId(), 0, zstandard.ZstdCompressor(1).compress
+        part, done, compress = TaskContext.get().partitionId(), 0, zstandard.ZstdCompressor(3).compress
         left, owners = np.zeros(0, dtype=kind), []  # owners: (where its ids end, doc_id)
 
         def cut(data: np.ndarray) -> pa.RecordBatch:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import pytest
 
 from fleetwise.llm.personal_data import (CARD, EMAIL, IP, KINDS, PHONE, certain_spans, find_personal_data, find_spans, made_up_examples, passes_luhn,
-                                         places, train)
+                                         personal_data_report, places, train)
 
 DOCS = "doc_id long, text string, spans string"  # a name that the result uses too
 
@@ -60,6 +61,13 @@ def test_other_notations_and_odd_rows(spark, model):
     assert set(KINDS) >= {s.kind for r in got for s in r.spans}
 
 
+def test_report_counts_certain_spans_and_lists_all(spark, model):
+    rows = [(1, "a@b.org, 10.0.0.1 or (987) 555-0100", ""), (2, None, "")]
+    one, two = personal_data_report(spark.createDataFrame(rows, DOCS), model).orderBy("doc_id").collect()
+    assert tuple(one) == (1, 1, 1, 0, 0, hashlib.sha256(b"email:0:7,ip:9:17").hexdigest(), "email:0:7,ip:9:17,phone:21:35")
+    assert tuple(two) == (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+
+
 def test_empty_table(spark, model):
     none = spark.createDataFrame([], DOCS)
     assert find_personal_data(none, model).isEmpty() and train(none).weights.shape == model.weights.shape
