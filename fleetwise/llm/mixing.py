@@ -11,7 +11,7 @@ from fleetwise.sources.tables import read_table
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 BLOCKS = 1024
-SHARD_LEVELS = 6
+SHARD_WORDS = 1 << 22  # about the most words of an output shard
 SEED = 11
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -65,8 +65,8 @@ def _partial_draws(blocks: DataFrame, targets: DataFrame) -> DataFrame:
         (F.col("whole") + F.array_contains("fit", F.col("b.block")).cast("int")).alias("times"))
 
 
-def _deal_to_shards(blocks: DataFrame) -> DataFrame:
-    """Give each draw of a block an output shard: a tree halves the draws again and again.
+def _deal_to_shards(blocks: DataFrame, levels: int) -> DataFrame:
+    """Give each draw of a block an output shard: a tree halves the draws ``levels`` times.
 
     At each node the draws stand in a random order and the first half goes
     left.  So each source's quota on the left is one sample of the
@@ -75,7 +75,7 @@ def _deal_to_shards(blocks: DataFrame) -> DataFrame:
     deal, however large the sources, so a single task does it.
     """
     draws = blocks.withColumn("copy", F.explode(F.expr("if(times > 0, sequence(1, times), array(0))"))).coalesce(1).withColumn("shard", F.lit(0))
-    for level in range(SHARD_LEVELS):
+    for level in range(levels):
         node = Window.partitionBy("shard")
         place = F.row_number().over(node.orderBy(F.xxhash64(F.lit(SEED + level), "source", "block", "copy"), F.col("source"), F.col("block"), F.col("copy")))
         draws = draws.withColumn("shard", F.col("shard") * 2 + (place * 2 > F.count("*").over(node)).cast("int"))
@@ -100,7 +100,9 @@ def draw_documents(docs: DataFrame) -> DataFrame:
     placed = _with_block(docs)
     blocks = materialise(placed.groupBy("source", F.col("_block").alias("block")).agg(F.sum("_size").alias("words")), "blocks")
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")))
-    dealt = materialise(_deal_to_shards(_partial_draws(blocks, targets)), "draws")
+    words, sources = blocks.agg(F.coalesce(F.sum("words"), F.lit(0)), F.count_distinct(F.struct("source"))).first()
+    levels = min((words // SHARD_WORDS).bit_length(), (sources * BLOCKS).bit_length())  # a block is never split
+    dealt = materialise(_deal_to_shards(_partial_draws(blocks, targets), levels), "draws")
     dealt = dealt.select(F.col("source").alias("_source"), F.col("block").alias("_of_block"), *(F.col(c).alias(f"_{c}") for c in ("source_size", "target", "copies")))
     matched = placed.join(dealt, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_of_block")))
     return matched.drop("_block", "_source", "_of_block")
@@ -111,10 +113,11 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
     Returns the columns of ``docs``; a document may appear up to three times.
     """
-    drawn = draw_documents(docs.withColumn("_size", word_count(F.col("text"))))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")  # kept apart, so that no name clashes
+    drawn = draw_documents(docs.select("doc_id", "source", word_count(F.col("text")).alias("_size"), row))
     copies = drawn.withColumn("_copy", F.explode("_copies"))
     dealt = copies.repartition(F.col("_copy.shard"))
-    return dealt.sortWithinPartitions(F.col("_copy.shard"), F.xxhash64(F.lit(SEED), "doc_id", "_copy.copy")).select(docs.columns)
+    return dealt.sortWithinPartitions(F.col("_copy.shard"), F.xxhash64(F.lit(SEED), "doc_id", "_copy.copy")).select("_row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.llm.components import materialise
+from fleetwise.llm.components import free_name, materialise
 from fleetwise.llm.words import SHINGLE, SPACED, find_words, mix, shingles, text_blocks
 from fleetwise.sources.tables import read_table
 
@@ -249,12 +249,6 @@ def _keepers(found: DataFrame) -> DataFrame:
             "doc_id", "word", "words", "digest", F.coalesce("next.doc", "kept_in").alias("kept_in"), F.coalesce("next.word", "kept_word").alias("kept_word")), "found")
 
 
-def _free_name(df: DataFrame, name: str) -> str:
-    while name.lower() in map(str.lower, df.columns):
-        name += "_"
-    return name
-
-
 def find_passages(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """What ``repeated_passages`` returns, with a ``digest`` of each passage's words."""
     hashed = materialise(docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(_hash_words, "doc_id long, words binary"), "hashed_words")
@@ -307,7 +301,7 @@ def drop_repeated_passages(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> D
     Returns all rows and columns of ``docs``; a text that loses a passage keeps
     the rest as it was, and ``n_chars``, if there is one, follows the new text.
     """
-    own, name = _free_name(docs, "passages"), _free_name(docs, "passage_doc")
+    own, name = free_name(docs, "passages"), free_name(docs, "passage_doc")
     spans = find_passages(docs, percent).groupBy(F.col("doc_id").alias(name)).agg(F.collect_set(F.struct("word", "words", "digest")).alias(own))
     joined = docs.join(materialise(spans, "spans").hint("merge"), F.col("doc_id") == F.col(name), "left").drop(name)
     text = docs.columns.index("text")

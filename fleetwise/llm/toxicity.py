@@ -12,6 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwise.llm.components import free_name
 from fleetwise.llm.words import ALPHANUMERIC, find_words, text_blocks
 from fleetwise.sources.tables import read_table
 
@@ -147,19 +148,20 @@ def _compressors(ordinary: bytes, toxic: bytes) -> tuple:
     return Dictionaries(ordinary, toxic).compressors()
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
     """Score whole texts; null and empty ones save nothing and get the lowest score.
 
-    Returns the columns of ``docs`` with ``toxicity`` added or replaced.
+    Returns the columns of ``docs`` with the score added or replaced under
+    ``name``.  Repeated rows are scored one by one.
     """
-    docs = docs.drop("toxicity")
-    schema = docs.withColumn("toxicity", F.lit(0.0)).schema
+    docs = docs.drop(name)
+    schema = docs.withColumn(name, F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = _compressors(model.dictionaries.ordinary, model.dictionaries.toxic)
         for batch in batches:
             saved = np.array([most_saved(codes, compressors) for codes in spell(batch.column("text"))], dtype=float)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(saved))], [*batch.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(saved))], [*batch.schema.names, name])
 
     return docs.mapInArrow(run, schema)
 
@@ -183,4 +185,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that score below the toxic threshold, with all their columns."""
     model = _train_on(spark, read_table(spark, data_dir, "documents"), data_dir)
-    return score_toxicity(docs.drop("toxicity"), model).where(F.col("toxicity") < TOXIC_AT).drop("toxicity")
+    name = free_name(docs, "toxicity")
+    return score_toxicity(docs, model, name).where(F.col(name) < TOXIC_AT).drop(name)

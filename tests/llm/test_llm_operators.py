@@ -244,6 +244,23 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs).count() == sum(len(r._copies) for r in drawn)
 
 
+def test_stages_keep_columns_with_clashing_names_and_repeated_rows(spark, tmp_path):
+    names = ["passages", "passage_doc", "_size", "_row", "_copies", "toxicity", "at", "key"]
+    shared = text(12)
+    rows = [(i, f"{text(4)} {shared} {text(i % 5)}", "s", *names) for i in range(30)] + [(3, text(20), "s", *names), (0, None, None, *names)]
+    docs = spark.createDataFrame(rows, DOCS + "".join(f", {n} string" for n in names))
+    spark.createDataFrame([(1, text(9), "s", 0)], DOCS + ", n_chars int").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    stages = {"passages": passages.drop_repeated_passages, "mixing": mixing.mix_sources, "toxicity": lambda d: toxicity.drop_toxic(spark, d, str(tmp_path))}
+    for stage, run in stages.items():
+        kept = run(docs)
+        assert kept.columns == docs.columns
+        kept = kept.collect()
+        assert len(kept) >= 20 and all(list(r)[3:] == names for r in kept), stage
+        if stage == "passages":  # two texts share an id; only the one that repeats the passage loses it
+            assert sum(shared in (r.text or "") for r in kept) == 1 and rows[30][1] in {r.text for r in kept if r.doc_id == 3}
+
+
 def test_toxicity_on_texts_not_trained_on(spark):
     insults = ["idiot", "moron", "scum"]  # the generator's made-up toxic texts contain one of these
     rows = [(i, f"{text(6)} {rnd.choice(insults)} {text(6)}" if i % 4 == 0 else text(12), "s") for i in range(600)]
