@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.llm.words import mix, run_hashes
+from fleetwise.llm.words import mix, run_hashes, text_blocks
 from fleetwise.sources.tables import read_table
 
 # What ``split_words`` follows.
@@ -25,7 +25,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SIGN, LETTER, NUMBER, WHITE = range(4)
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 _REMEMBERED_WORDS = 1 << 20
-_TEXTS_AT_ONCE = 256
+_TEXTS_AT_ONCE = 64
 
 
 @dataclass
@@ -245,8 +245,8 @@ def encode(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks_file)
         for batch in batches:
-            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                rows = batch.slice(start, _TEXTS_AT_ONCE)
+            for start, stop, _, _ in text_blocks(batch.column("text")):
+                rows = batch.slice(start, stop - start)
                 ids, cuts = encoder.encode([text or "" for text in rows.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(cuts)), _binary_column(ids, cuts * 4)], ["doc_id", "n_tokens", "token_ids"])
 
