@@ -3,90 +3,69 @@
 Spark's exact ``percentile`` merges every distinct value of a group into one
 buffer.  Here the exact order statistics are found by narrowing instead:
 
-1. One aggregate pass per group computes the count, extremes and a bounded
-   approximate-quantile sketch, giving for each wanted quantile a value
-   bracket that surely contains it.  The sketch's rank error is at most
-   ``n / accuracy``; widening each bracket by ``margin`` in rank (more than
-   that error plus the interpolation offset) makes the guarantee hold.  Small
-   groups, where the margin is under two ranks, use the whole range.
-2. A second pass counts the values below each bracket and collects the
-   distinct values inside it with their multiplicities.  A bracket spans
-   about ``2 * margin * n`` ranks, and repeated values collapse into one
-   row, so the final ordered window stays small whatever the table size.
-3. A window over each bracket's distinct values turns multiplicities into
-   exact ranks; the two ranks around ``(n - 1) * q`` are interpolated.
+1. A bounded approximate-quantile sketch gives each group a few cut values,
+   one just below and one just above each wanted quantile.  They divide the
+   group's values into zones.
+2. An aggregate counts each zone exactly.  The counts tell in which zone the
+   wanted ranks lie, so the result never depends on the sketch's error: a
+   sketch that is off only leaves more values for the next step.
+3. A window over the distinct values of those zones turns multiplicities
+   into exact ranks; the two ranks around ``(n - 1) * q`` are interpolated.
+   A zone spans about ``2 * margin`` of a large group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 100_000
 MARGIN = 1e-4
-SMALL_GROUP = 50_000
 
 
 def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float],
-                    accuracy: int = ACCURACY, margin: float = MARGIN,
-                    small_group: int = SMALL_GROUP) -> DataFrame:
+                    accuracy: int = ACCURACY, margin: float = MARGIN) -> DataFrame:
     """Linear-interpolated exact quantiles of ``value`` per ``key``.
 
     ``long`` holds one row per value (nulls are ignored).  Returns one row per
     key with columns ``q0, q1, ...`` in the order of ``probs``.
     """
-    vals = long.select(key, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    lo_p = [max(p - margin, 0.0) for p in probs]
-    hi_p = [min(p + margin, 1.0) for p in probs]
-    stats = vals.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", lo_p + hi_p, accuracy).alias("_sketch"),
-    )
-    small = F.col("_n") <= F.lit(small_group)
-    brackets = stats.select(
-        key, "_n",
-        *[F.when(small, F.col("_min")).otherwise(F.col("_sketch")[i]).alias(f"_lo{i}") for i in range(len(probs))],
-        *[F.when(small, F.col("_max")).otherwise(F.col("_sketch")[len(probs) + i]).alias(f"_hi{i}")
-          for i in range(len(probs))],
-    )
+    values = long.select(key, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    near = [min(max(p + side * margin, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    cuts = values.groupBy(key).agg(F.percentile_approx("_v", near, accuracy).alias("_cuts"))
     # One row per group; the planner broadcasts it when the groups are few.
-    tagged = vals.join(brackets, key)
-    below = tagged.groupBy(key).agg(
-        *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(len(probs))])
-    inside = (tagged
-              .select(key, "_v", F.explode(F.array(*[
-                  F.when((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")), F.lit(i))
-                  for i in range(len(probs))])).alias("_q"))
-              .filter(F.col("_q").isNotNull())
-              .groupBy(key, "_q", "_v").agg(F.count(F.lit(1)).alias("_cnt")))
-    targets = (brackets.join(below, key)
-               .select(key, "_n", F.explode(F.array(*[
-                   F.struct(F.lit(i).alias("_q"), F.lit(float(p)).alias("_p"), F.col(f"_below{i}").alias("_below"))
-                   for i, p in enumerate(probs)])).alias("_t"))
-               .select(key, "_n", "_t.*")
-               .withColumn("_pos", (F.col("_n") - 1).cast("double") * F.col("_p"))
-               .withColumn("_k1", F.floor("_pos"))
-               .withColumn("_k2", F.ceil("_pos")))
-    w = Window.partitionBy(key, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (inside.join(targets, [key, "_q"])
-              .withColumn("_before", F.col("_below") + F.coalesce(F.sum("_cnt").over(w), F.lit(0))))
-    hit1 = (F.col("_before") <= F.col("_k1")) & (F.col("_k1") < F.col("_before") + F.col("_cnt"))
-    hit2 = (F.col("_before") <= F.col("_k2")) & (F.col("_k2") < F.col("_before") + F.col("_cnt"))
-    # One aggregate per key picks, for every quantile, the values at the two
-    # ranks around its position.
-    picks = []
-    for i in range(len(probs)):
-        mine = F.col("_q") == F.lit(i)
-        picks += [F.max(F.when(mine & hit1, F.col("_v"))).alias(f"_v1_{i}"),
-                  F.max(F.when(mine & hit2, F.col("_v"))).alias(f"_v2_{i}"),
-                  F.max(F.when(mine, F.col("_pos") - F.col("_k1"))).alias(f"_frac_{i}")]
-    picked = ranked.groupBy(key).agg(*picks)
+    zone = sum((F.col("_v") > F.col("_cuts")[i]).cast("int") for i in range(len(near)))
+    zoned = values.join(cuts, key).select(key, zone.alias("_zone"), "_v")
+
+    # A group has at most one zone more than cuts, so these windows hold a few rows.
+    by_zone = Window.partitionBy(key).orderBy("_zone")
+    ranks = F.explode(F.array(*[F.struct(F.lit(i).alias("_q"), ((F.col("_n") - 1) * F.lit(float(p))).alias("_pos"))
+                                for i, p in enumerate(probs)]))
+    wanted = (zoned.groupBy(key, "_zone").agg(F.count("*").alias("_size"))
+              .select(key, "_zone", "_size", (F.sum("_size").over(by_zone) - F.col("_size")).alias("_below"),
+                      F.sum("_size").over(Window.partitionBy(key)).alias("_n"))
+              .select(key, "_zone", "_size", "_below", ranks.alias("_rank")).select("*", "_rank.*")
+              .filter((F.ceil("_pos") >= F.col("_below")) & (F.floor("_pos") < F.col("_below") + F.col("_size")))
+              .select(key, "_zone", "_below", "_q", "_pos"))
+
+    smaller = Window.partitionBy(key, "_zone").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (zoned.join(wanted.select(key, "_zone"), [key, "_zone"], "left_semi")
+              .groupBy(key, "_zone", "_v").agg(F.count("*").alias("_times"))
+              .withColumn("_smaller", F.coalesce(F.sum("_times").over(smaller), F.lit(0)))
+              .join(wanted, [key, "_zone"])
+              .withColumn("_from", F.col("_below") + F.col("_smaller")))
+
+    def at(i: int, rank: Column) -> Column:
+        return F.max(F.when((F.col("_q") == i) & (rank >= F.col("_from")) & (rank < F.col("_from") + F.col("_times")), F.col("_v")))
+
+    picked = ranked.groupBy(key).agg(*[
+        c for i in range(len(probs))
+        for c in (at(i, F.floor("_pos")).alias(f"_low{i}"), at(i, F.ceil("_pos")).alias(f"_high{i}"),
+                  F.max(F.when(F.col("_q") == i, F.col("_pos") - F.floor("_pos"))).alias(f"_part{i}"))])
     return picked.select(key, *[
-        (F.col(f"_v1_{i}") + F.col(f"_frac_{i}") * (F.col(f"_v2_{i}") - F.col(f"_v1_{i}"))).alias(f"q{i}")
+        (F.col(f"_low{i}") + F.col(f"_part{i}") * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(f"q{i}")
         for i in range(len(probs))])
 
 

@@ -54,13 +54,11 @@ WINDOW w AS (PARTITION BY aircraft_id ORDER BY reading_date, sensor_record_id),
 def sorted_readings(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ten feature rows in aircraft and date order.
 
-    The ten rows are a top-k of the feature table; they are taken eagerly so
-    the persisted feature blocks can be released right away.
+    They are taken at once, so that their persisted blocks can be released.
     """
-    table = feature_table(spark, data_dir)
-    top = features.sorted_readings(table, n)
+    top = features.sorted_readings(common.raw(spark, data_dir, "sensor_flight_data"), n)
     rows = top.collect()
-    features.release(table)
+    features.release(top)
     return spark.createDataFrame(rows, top.schema)
 
 

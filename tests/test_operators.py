@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -132,15 +133,24 @@ def test_describe_quartiles_and_histogram(spark):
     assert profiling.histogram(spark.createDataFrame([(None,)], "x double"), "x", 30).count() == 0
 
 
-def test_exact_quantiles_use_narrowed_brackets(spark):
+@pytest.mark.parametrize("n", [1, 2, 3, 10, 101, 4000, 200_000])
+def test_exact_quantiles_of_any_number_of_values(spark, n):
+    rng = np.random.default_rng(n)
+    groups = {"spread": rng.normal(size=n), "tied": rng.integers(0, 4, n).astype(float), "tailed": np.exp(rng.normal(size=n) * 9)}
+    rows = pd.DataFrame({"k": np.repeat(list(groups), n), "v": np.concatenate(list(groups.values()))})
+    probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0)
+    got = {r.k: r for r in exact_quantiles(spark.createDataFrame(rows), "k", "v", probs).collect()}
+    for name, values in groups.items():
+        assert [got[name][f"q{i}"] for i in range(len(probs))] == pytest.approx(np.quantile(values, probs).tolist(), rel=1e-9)
+
+
+def test_quantiles_stay_exact_with_a_coarse_sketch(spark):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.normal(size=3000), np.zeros(800), rng.exponential(size=200) * 50]).round(3)
     df = spark.createDataFrame([("a", float(v)) for v in values], "k string, v double")
     probs = (0.1, 0.25, 0.5, 0.75, 0.999)
-    # A tiny sketch and small-group bound force the bracket path.
-    got = exact_quantiles(df, "k", "v", probs, accuracy=2000, margin=0.005, small_group=10).first()
-    want = np.quantile(values, probs)
-    for i, w in enumerate(want):
+    got = exact_quantiles(df, "k", "v", probs, accuracy=20, margin=0.0001).first()
+    for i, w in enumerate(np.quantile(values, probs)):
         assert got[f"q{i}"] == pytest.approx(w, abs=1e-9)
     approx = approx_quantiles(df, "k", "v", (0.25, 0.5, 0.75)).first()
     s = np.sort(values)
@@ -190,6 +200,27 @@ def test_classification_report_and_auc(spark):
     assert evaluation.roc_auc(one_class, "probability").first().roc_auc is None
 
 
+def test_auc_of_crowded_scores_equals_counting_pairs(spark):
+    rng = np.random.default_rng(5)
+    # Nearly all scores lie within a millionth of the range, some of them tied.
+    scores = np.concatenate([rng.integers(0, 300, 1500) * 1e-9, [1.0, 0.7]])
+    labels = (rng.random(len(scores)) < 0.3).astype(int)
+    df = spark.createDataFrame(pd.DataFrame({"anomaly_flag": labels, "probability": scores}))
+    pos, neg = scores[labels == 1][:, None], scores[labels == 0][None, :]
+    want = ((pos > neg).sum() + 0.5 * (pos == neg).sum()) / (pos.size * neg.size)
+    assert evaluation.roc_auc(df, "probability").first().roc_auc == pytest.approx(want, abs=1e-12)
+
+
+def test_first_readings_have_the_features_of_the_whole_table(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [(f"A{a}", day + dt.timedelta(days=d // 3), f"S{a}{d:02d}", 500.0 + a * d, 0.1 * d, 40.0, d % 2) for a in range(3) for d in range(9)]
+    df = spark.createDataFrame(rows + rows[:2], "aircraft_id string, reading_date date, sensor_record_id string, "
+                                                "egt_celsius double, vibration_ips double, oil_pressure_psi double, anomaly_flag int")
+    got = features.sorted_readings(df, 13)
+    every = features.sensor_features(df).orderBy("aircraft_id", "reading_date", "sensor_record_id").select(got.columns)
+    assert got.collect() == every.collect()[:13]
+
+
 def test_split_is_stable_and_about_a_fifth(spark):
     df = spark.range(20000).select(F.format_string("SNS%09d", "id").alias("sensor_record_id"))
     a = evaluation.train_test_split(df).filter("is_test")
