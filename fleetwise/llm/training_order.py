@@ -21,6 +21,9 @@ from fleetwise.sources.tables import read_table
 SEQUENCE = 1024
 SEED = 17
 SHARD_SEQUENCES = 16384
+# Sequences that the others are compressed against on their way to their files.
+TYPICAL = 64
+_LEVEL = 6
 _ROUNDS = 4
 
 
@@ -48,12 +51,12 @@ def pack_sequences(tokens: DataFrame, length: int = SEQUENCE, separator: int = E
 
     The last sequence of a partition is filled up with separators.  Returns
     ``part``, ``n`` (the sequence's number in it, from 0), ``doc_ids`` and
-    ``ids`` (packed and compressed).  Repeated rows are packed one by one.
+    ``ids`` (as they stand in a file).  Repeated rows are packed one by one.
     """
     kind = token_files.item_type(separator)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, done, compress = TaskContext.get().partitionId(), 0, zstandard.ZstdCompressor(3).compress
+        part, done = TaskContext.get().partitionId(), 0
         left, owners = np.zeros(0, dtype=kind), []  # owners: (where its ids end, doc_id)
 
         def cut(data: np.ndarray) -> pa.RecordBatch:
@@ -62,7 +65,7 @@ def pack_sequences(tokens: DataFrame, length: int = SEQUENCE, separator: int = E
             high = np.searchsorted(ends, np.arange(1, n + 1) * length, side="left") + 1
             return pa.RecordBatch.from_arrays(
                 [pa.array([part] * n, pa.int64()), pa.array(range(done, done + n), pa.int64()), pa.array([ids[a:b] for a, b in zip(low, high)], pa.list_(pa.int64())),
-                 pa.array([compress(row.tobytes()) for row in data[: n * length].reshape(n, length)], pa.binary())], ["part", "n", "doc_ids", "ids"])
+                 pa.array([row.tobytes() for row in data[: n * length].reshape(n, length)], pa.binary())], ["part", "n", "doc_ids", "ids"])
 
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
@@ -98,19 +101,27 @@ def write_training_order(sequences: DataFrame, folder: str, key: int = SEED, per
     one size, so a reader that stopped at a slot goes on from there.  Returns a
     row per sequence: ``slot``, ``path``, ``offset`` and ``doc_ids``.
     """
-    sequences = materialise(sequences, "packed")
+    sequences = materialise(sequences, "packed", compression="zstd")
     counts = sorted(sequences.groupBy("part").count().collect())  # a row per task that packed
     first = dict(zip((part for part, _ in counts), np.cumsum([0, *(n for _, n in counts)]).tolist()))
     total = sum(n for _, n in counts)
+    typical = b"".join(row.ids for row in sequences.select("ids").limit(TYPICAL).collect())
+
+    def dictionary() -> zstandard.ZstdCompressionDict:
+        return zstandard.ZstdCompressionDict(typical, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = dictionary()
+        known.precompute_compress(level=_LEVEL)
+        compress = zstandard.ZstdCompressor(_LEVEL, dict_data=known).compress
         for batch in batches:
             index = np.array([first[part] for part in batch.column("part").to_pylist()], dtype=np.int64) + batch.column("n").to_numpy()
             slot = permute(index, total, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(slot // per_shard), batch.column("doc_ids"), batch.column("ids")], ["slot", "shard", "doc_ids", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(slot // per_shard), batch.column("doc_ids"),
+                                              pa.array([compress(ids) for ids in batch.column("ids").to_pylist()], pa.binary())], ["slot", "shard", "doc_ids", "ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, made, shard, expand = None, None, None, zstandard.ZstdDecompressor().decompress
+        file, made, shard, expand = None, None, None, zstandard.ZstdDecompressor(dict_data=dictionary()).decompress
         for batch in batches:
             sizes = []
             for own, ids in zip(batch.column("shard").to_pylist(), batch.column("ids").to_pylist()):
