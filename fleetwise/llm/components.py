@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwise.session import scratch_path
 
+# Parts that a node's edges are dealt into; one with very many edges spreads over as many tasks.
+PARTS = 64
+
 
 def materialise(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back, which cuts its lineage."""
@@ -23,18 +26,26 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Add to each edge the smallest neighbour ``m`` of its end ``a``.
+
+    A node's edges are dealt into parts.  Each part has its own minimum, and
+    the few minima of a node meet before they are joined back, part by part.
+    """
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    least = dealt.groupBy("a", "part").agg(F.min("b").alias("m")).withColumn("m", F.min("m").over(Window.partitionBy("a")))
+    return dealt.join(least, ["a", "part"]).drop("part")
+
+
 def _larger_neighbours(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node near it."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
 
 
 def _smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.unionByName(least.select("a", F.col("m").alias("b")))
+    return _with_least(edges).select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,8 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component`` for every node with an edge to another one that isn't its
     component's smallest.  Large-star and small-star steps alternate until
     every edge points at a smallest node: a few rounds even for long chains.
-    Per round only sums and minima meet by key, so a node with very many
-    edges is no hot spot.
+    A node with very many edges spreads over ``PARTS`` tasks.
     """
     a, b = edges.columns
     edges = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(F.col(a).isNotNull() & F.col(b).isNotNull())

@@ -9,24 +9,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwise.llm.license_texts import APACHE_HEADER, BSD, ISC, MIT
 from fleetwise.llm.words import ALPHANUMERIC, Words, find_words, text_blocks
 from fleetwise.sources.tables import read_table
 
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
-# Notices as their licenses word them.
+# Notices as their licenses word them, and the whole text of short licenses.
 NOTICES = {
     "agpl": ["GNU Affero General Public License"],
     "apache": ["Licensed under the Apache License, Version 2.0",
-               "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
-    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+               "you may not use this file except in compliance with the License. You may obtain a copy of the License at", APACHE_HEADER],
+    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", BSD],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3",
             "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"],
-    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", ISC],
     "mit": ["Released under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", MIT],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "reserved": ["All rights reserved"],
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -49,6 +50,13 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 100 for i in range(101, 141)} | {k: 7 for k in range(200, 260)}
 
 
+def test_components_with_a_node_near_all_others(spark):
+    star = [(5000, n) for n in range(10, 4000)] + [(n, n + 6000) for n in range(10, 4000, 7)] + [(5000, 3), (1, 9999), (9999, 9998)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(star, "a long, b long")).collect()}
+    nodes = {n for edge in star for n in edge}
+    assert found == {n: 1 if n in (9998, 9999) else 3 for n in nodes - {1, 3}}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rows = [(i, text(6), "s") for i in range(12)]
     for i in range(12, 40):  # copies with up to six changed words
@@ -162,6 +170,29 @@ def test_license_phrases_and_notices(spark):
     assert got[3].labels == "" and got[4].labels == "reserved" and got[900].n_words == 0
 
 
+def test_notices_equal_comparing_every_block(spark):
+    """Planted license texts with words left out or replaced, against a search through every block of every text."""
+    rng, rows = random.Random(3), []
+    notices = [(label, t) for label, texts in license_scan.NOTICES.items() for t in texts]
+    for doc_id, (label, notice) in enumerate(notices * 6):
+        damage = rng.choice([0, 0.1, 0.18, 0.25, 0.5])
+        words = [w for w in re.findall("[a-z0-9]+", notice.lower()) for w in ([w] if rng.random() >= damage else rng.choice([[], ["zz"]]))]
+        rows.append((doc_id, f"{text(rng.randrange(40))} {' '.join(words)} {text(rng.randrange(40))}", label))
+    got = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, DOCS)).collect()}
+    found = 0
+    for doc_id, body, _ in rows:
+        words, want = re.findall("[a-z0-9]+", body.lower()), set(got[doc_id].base_labels.split(",")) - {""}
+        for label, notice in notices:
+            known = re.findall("[a-z0-9]+", notice.lower())
+            own, span = set(known), len(known) * 5 // 4
+            need = len(own) if len(own) <= license_scan.FEW_WORDS else 0.8 * len(own) - 1e-9
+            if any(len(own & set(words[i : i + span])) >= need for i in range(len(words))):
+                want.add(label)
+        assert got[doc_id].labels == ",".join(sorted(want))
+        found += bool(want)
+    assert 20 < found < len(rows)
+
+
 def test_fingerprints_follow_similarity(spark):
     rows = [(i, text(4 + i % 20), "s") for i in range(40)] + ODD
     order = sorted(rows, key=lambda r: -r[0])
