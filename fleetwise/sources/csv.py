@@ -27,14 +27,28 @@ def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
             .option("timeZone", "UTC").csv(path))
 
 
-def csv_scan_typed(spark: SparkSession, path: str, table: str | StructType, multi_line: bool = True) -> DataFrame:
+def needs_whole_files(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV can't be cut at its line breaks, as some stand inside a field.
+
+    The line in which such a field starts has an odd number of quotes.  Lines
+    of blanks count too, as only the reader of whole files keeps them.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where((quotes % 2 == 1) | line.rlike(r"^\s+$")).isEmpty()
+
+
+def csv_scan_typed(spark: SparkSession, path: str, table: str | StructType, multi_line: bool | None = None) -> DataFrame:
     """Read a headed CSV into a declared schema, stopping on the first row
     with the wrong field count or a value that does not read as its type.
 
     Unquoted empty fields are null; a quoted empty field is an empty string.
-    A quote inside a quoted field is doubled.  If no field holds a line break,
-    pass ``multi_line=False``: large files are then read by many tasks.
+    A quote inside a quoted field is doubled.  Many tasks share a large file
+    unless a field holds a line break; a first pass over the lines finds out,
+    which ``multi_line`` saves if the answer is known.
     """
+    if multi_line is None:
+        multi_line = needs_whole_files(spark, path)
     schema = RAW_SCHEMAS[table] if isinstance(table, str) else table
     df = (spark.read.schema(schema)
           .option("header", True)

@@ -144,3 +144,18 @@ def test_plain_number_sum_keeps_long_numbers(spark):
     cells = spark.createDataFrame([("12345678901234567.89",), ("1\n",), ("-2.5",), ("1,000",), (None,)], "parts_cost_inr string")
     row = numeric_only_sum(cells).first()
     assert (str(row[0]), row[1], row[2]) == ("12345678901234565.39", 2, 2)
+
+
+@pytest.mark.parametrize("last, shared", [("plain", True), ('"say ""yes"", twice"', True), ('"line\nbreak"', False), ('"""\n"""', False)])
+def test_many_tasks_share_a_csv_unless_a_field_holds_a_line_break(spark, tmp_path, last, shared):
+    path = tmp_path / "notes.csv"
+    path.write_text("id,note\n" + "".join(f'{i},"note, {i}"\n' for i in range(2000)) + f"2000,{last}\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = csv_scan_typed(spark, str(path), T.StructType([T.StructField("id", T.IntegerType()), T.StructField("note", T.StringType())]))
+        assert (df.select(F.spark_partition_id()).distinct().count() > 1) == shared
+        rows = dict(map(tuple, df.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert rows == {i: f"note, {i}" for i in range(2000)} | {2000: next(csv.reader([last]) if shared else csv.reader(last.splitlines(True)))[0]}
