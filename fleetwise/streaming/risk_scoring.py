@@ -14,7 +14,8 @@ each aircraft's previous readings, so the job keeps, per aircraft, the last
    ``totals/batch=N``, computed only from state of batch N-1.
 
 Replaying batch N after a stop rewrites the same folders, so a restart from
-the checkpoint neither loses nor double-counts a reading.
+the checkpoint neither loses nor double-counts a reading.  State older than the
+batch before last is removed, if the same run wrote it.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from fleetwise.operators.features import release, sensor_features
 from fleetwise.operators.model import predict_anomaly
 from fleetwise.operators.risk import risk_score
 from fleetwise.streaming.ingest import store_new
-from fleetwise.streaming.source import finished, numbered_folders
+from fleetwise.streaming.source import OwnFolders, finished, numbered_folders
 
 TAIL_SCHEMA = ("aircraft_id string, reading_date date, sensor_record_id string, egt_celsius double, "
                "vibration_ips double, oil_pressure_psi double")
@@ -86,9 +87,14 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, model: PipelineModel
 
 def start_risk_scoring(stream: DataFrame, model: PipelineModel, spike_threshold: float, root: str,
                        checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, root, model, spike_threshold))
-              .option("checkpointLocation", checkpoint_path))
+    states = OwnFolders(stream.sparkSession)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        states.note(batch_id, [f"{root}/{kind}/batch={batch_id}" for kind in ("tails", "totals")])
+        apply_batch(batch, batch_id, root, model, spike_threshold)
+        states.remove_before(batch_id - 1)  # a batch that runs again needs the state before it
+
+    writer = stream.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

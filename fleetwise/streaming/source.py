@@ -33,6 +33,32 @@ def finished(spark: SparkSession, path: str) -> bool:
     return files.exists(marker)
 
 
+class OwnFolders:
+    """The folders that one run of a streaming job makes per batch, so that it can remove them once they are out of use.
+
+    Folders that were there before the run stay, whoever made them.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.made: dict[int, list[str]] = {}
+
+    def note(self, batch_id: int, paths: list[str]) -> None:
+        """Call before the batch writes to ``paths``."""
+        new = []
+        for path in paths:
+            files, folder = _hadoop_path(self.spark, path)
+            if not files.exists(folder):
+                new.append(path)
+        self.made.setdefault(batch_id, new)
+
+    def remove_before(self, batch_id: int) -> None:
+        for old in [b for b in self.made if b < batch_id]:
+            for path in self.made.pop(old):
+                files, folder = _hadoop_path(self.spark, path)
+                files.delete(folder, True)
+
+
 def numbered_folders(spark: SparkSession, path: str, key: str) -> list[int]:
     """The numbers N of the folders ``key=N`` under a path, which need not exist."""
     files, base = _hadoop_path(spark, path)

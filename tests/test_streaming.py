@@ -14,7 +14,7 @@ from fleetwise.operators import features, model
 from fleetwise.plans import streaming
 from fleetwise.sources.tables import read_table
 from fleetwise.streaming import daily_summary, ingest, risk_scoring
-from fleetwise.streaming.source import reading_stream
+from fleetwise.streaming.source import numbered_folders, reading_stream
 
 PARTS = 6
 
@@ -139,5 +139,12 @@ def test_risk_scoring_counts_every_reading_once_across_restarts(spark, tmp_path)
     got = risk_scoring.current_risk(spark, f"{tmp_path}/state")
     assert sorted(map(tuple, got.select("aircraft_id", "total_anomalies").collect())) == sorted(map(tuple, labels.collect()))
     assert got.where("NOT (0 <= avg_risk_score AND avg_risk_score <= max_risk_score AND max_risk_score <= 100)").isEmpty()
+    by_file = reading_stream(spark, f"{tmp_path}/feed", max_files_per_trigger=1)
+    os.makedirs(f"{tmp_path}/state2/totals/batch=0")  # not made by the run, so it stays
+    risk_scoring.start_risk_scoring(by_file, trained, 1.0, f"{tmp_path}/state2", f"{tmp_path}/checkpoint2").awaitTermination()
+    tails, totals = (sorted(numbered_folders(spark, f"{tmp_path}/state2/{kind}", "batch")) for kind in ("tails", "totals"))
+    assert len(tails) == 2 and tails[-1] > 1 and totals == [0, *tails]
+    again = risk_scoring.current_risk(spark, f"{tmp_path}/state2").select("aircraft_id", "total_anomalies")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, labels.collect()))
     os.makedirs(f"{tmp_path}/state/totals/batch=99")  # a batch that was cut off
     assert risk_scoring.current_risk(spark, f"{tmp_path}/state").count() == got.count() > 0
