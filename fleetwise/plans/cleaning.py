@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwise.operators import cleaning
-from fleetwise.operators.merge import merge_work_orders
+from fleetwise.operators.merge import id_range, merge_work_orders
 from fleetwise.operators.profiling import distinct_values
 from fleetwise.plans import common
 from fleetwise.plans.common import CLEAN_AIRCRAFT_SQL
@@ -112,10 +112,17 @@ FROM work_orders
 
 def merge_export(spark: SparkSession, export: DataFrame, table_root: str) -> DataFrame:
     """Upsert ``export`` into the versioned clean work-order table at
-    ``table_root`` and return the new version."""
-    target = versioned.read_latest(spark, table_root, WORK_ORDERS_CLEAN)
-    path = versioned.write_next(merge_work_orders(target, export), table_root)
-    return spark.read.schema(WORK_ORDERS_CLEAN).parquet(path)
+    ``table_root`` and return the new version.
+
+    The table is kept in parts by range of id.  As ids rise over time, an
+    export of recent jobs reads and writes a few parts and leaves the others.
+    """
+    ids = cleaning.clean_work_orders(export).where("work_order_id IS NOT NULL")
+    changed = {r[0] for r in ids.select(id_range("work_order_id")).distinct().collect()}  # three digits, so about 1,000 at most
+    target = versioned.read_latest(spark, table_root, WORK_ORDERS_CLEAN, changed)
+    merged = merge_work_orders(target, export).withColumn(versioned.PART, id_range("work_order_id"))
+    versioned.write_next(merged, table_root)
+    return versioned.read_latest(spark, table_root, WORK_ORDERS_CLEAN)
 
 
 def work_order_merge(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:

@@ -120,6 +120,17 @@ def test_versioned_merge_is_idempotent_and_ignores_unfinished_versions(spark):
     assert twice.exceptAll(once).count() == 0
 
 
+def test_merge_touches_only_the_ranges_of_its_ids(spark, tmp_path):
+    root = str(tmp_path / "orders")
+    merge_export(spark, _wo(spark, [{"work_order_id": i, "status": "Open"} for i in ("WO000000001", "wo000000002", "WO007000001", "X-1", "", None)]), root)
+    merged = merge_export(spark, _wo(spark, [{"work_order_id": "Wo007000001", "status": "Closed"}, {"work_order_id": "WO007000002", "status": "Open"}]), root)
+    assert {r.work_order_id: r.status for r in merged.collect()} == {
+        "WO000000001": "Open", "WO000000002": "Open", "WO007000001": "Closed", "WO007000002": "Open", "X-1": "Open", "": "Open"}
+    assert {part: "v=000002" in path for part, path in versioned.newest_parts(spark, root).items()} == {0: False, 7: True, -1: False}
+    same = merge_export(spark, _wo(spark, []), root)
+    assert same.count() == 6
+
+
 def test_standard_csv_round_trip(spark, tmp_path):
     # Made-up values with everything that CSV has to quote.
     values = ['plain', 'say "yes"', "a,b", "back\\slash", '\\"', "line\nbreak", " blanks ", '""', "", None]
