@@ -303,3 +303,18 @@ def test_risk_by_airline_counts_each_aircraft_once(spark):
     register = spark.createDataFrame([("A1", "North"), ("A2", "North"), ("A4", "South")], "aircraft_id string, airline string")
     got = {r.airline: tuple(r)[1:] for r in risk.risk_by_airline(summary, register).collect()}
     assert got == {"North": (2, 30.0, 2, 1, 1, 0), None: (1, None, 1, 0, 0, 0)}
+
+
+def year_of_readings(spark):
+    """Two made-up readings a day of one aircraft, for 300 days."""
+    return spark.range(600).selectExpr(
+        "concat('SNS', 1000 + id) AS sensor_record_id", "'AC1' AS aircraft_id", "date_add(date'2024-01-01', int(id / 2)) AS reading_date",
+        "800.0D + id AS egt_celsius", "0.1D AS vibration_ips", "50.0D AS oil_pressure_psi", "0 AS anomaly_flag")
+
+
+def test_feature_blocks_span_a_month_of_an_aircraft(spark):
+    readings = year_of_readings(spark)
+    assert features.blocked_readings(readings).select(*features.BLOCK).distinct().count() == 10
+    rows = features.sensor_features(readings).orderBy("sensor_record_id").collect()
+    assert [r.rolling_avg_egt for r in rows[4:]] == pytest.approx([800.0 + i - 2 for i in range(4, 600)])
+    assert [r.egt_trend for r in rows] == [0.0] + [1.0] * 599
