@@ -318,3 +318,8 @@ def test_feature_blocks_span_a_month_of_an_aircraft(spark):
     rows = features.sensor_features(readings).orderBy("sensor_record_id").collect()
     assert [r.rolling_avg_egt for r in rows[4:]] == pytest.approx([800.0 + i - 2 for i in range(4, 600)])
     assert [r.egt_trend for r in rows] == [0.0] + [1.0] * 599
+
+
+def test_distinct_readings_stay_spread_over_all_partitions(spark):
+    plan = features.blocked_readings(year_of_readings(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan  # Spark merges the partitions of other shuffles
