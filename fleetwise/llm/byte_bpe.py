@@ -234,6 +234,16 @@ def _encoder(ranks_file: bytes) -> Encoder:
     return Encoder(read_vocabulary(ranks_file))
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], ranks_file: bytes) -> Iterator[pa.RecordBatch]:
+    """What ``encode`` does inside a task, for tasks that go on with the ids at once."""
+    encoder = _encoder(ranks_file)
+    for batch in batches:
+        for start, stop, _, _ in text_blocks(batch.column("text")):
+            rows = batch.slice(start, stop - start)
+            ids, cuts = encoder.encode([text or "" for text in rows.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(cuts)), _binary_column(ids, cuts * 4)], ["doc_id", "n_tokens", "token_ids"])
+
+
 def encode(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     """Encode whole texts without special tokens; ``ranks_file`` is the vocabulary file's content.
 
@@ -241,16 +251,7 @@ def encode(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     unsigned 32-bit integers), one row per row of ``docs``.  A null text counts
     as empty and has no tokens.  Other columns are ignored.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks_file)
-        for batch in batches:
-            for start, stop, _, _ in text_blocks(batch.column("text")):
-                rows = batch.slice(start, stop - start)
-                ids, cuts = encoder.encode([text or "" for text in rows.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(cuts)), _binary_column(ids, cuts * 4)], ["doc_id", "n_tokens", "token_ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, token_ids binary")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: encode_batches(batches, ranks_file), "doc_id long, n_tokens long, token_ids binary")
 
 
 def decode(tokens: DataFrame, ranks_file: bytes) -> DataFrame:

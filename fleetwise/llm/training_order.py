@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwise.llm import token_files
-from fleetwise.llm.byte_bpe import encode, vocabulary
+from fleetwise.llm.byte_bpe import encode_batches, vocabulary
 from fleetwise.llm.components import materialise
 from fleetwise.llm.token_files import END_OF_DOCUMENT
 from fleetwise.llm.words import mix
@@ -46,12 +46,16 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def pack_sequences(tokens: DataFrame, length: int = SEQUENCE, separator: int = END_OF_DOCUMENT) -> DataFrame:
+def pack_sequences(docs: DataFrame, length: int = SEQUENCE, separator: int = END_OF_DOCUMENT, ranks_file: bytes | None = None) -> DataFrame:
     """Join each partition's documents, a separator after each, and cut them into sequences of ``length`` ids.
 
     The last sequence of a partition is filled up with separators.  Returns
     ``part``, ``n`` (the sequence's number in it, from 0), ``doc_ids`` and
     ``ids`` (as they stand in a file).  Repeated rows are packed one by one.
+
+    ``docs`` holds the ``token_ids`` of encoded documents.  With a vocabulary
+    file's content it holds their ``text`` instead, which is encoded on the
+    way: a task then needs one Python worker, not one to encode and one to pack.
     """
     kind = token_files.item_type(separator)
 
@@ -67,7 +71,7 @@ def pack_sequences(tokens: DataFrame, length: int = SEQUENCE, separator: int = E
                 [pa.array([part] * n, pa.int64()), pa.array(range(done, done + n), pa.int64()), pa.array([ids[a:b] for a, b in zip(low, high)], pa.list_(pa.int64())),
                  pa.array([row.tobytes() for row in data[: n * length].reshape(n, length)], pa.binary())], ["part", "n", "doc_ids", "ids"])
 
-        for batch in batches:
+        for batch in batches if ranks_file is None else encode_batches(batches, ranks_file):
             for start in range(0, batch.num_rows, 512):
                 rows = batch.slice(start, 512)
                 pieces, end = [left], len(left)
@@ -85,7 +89,7 @@ def pack_sequences(tokens: DataFrame, length: int = SEQUENCE, separator: int = E
         if len(left):
             yield cut(np.concatenate([left, np.full(length - len(left), separator, dtype=kind)]))
 
-    return tokens.select("doc_id", "token_ids").mapInArrow(pack, "part long, n long, doc_ids array<long>, ids binary")
+    return docs.select("doc_id", "token_ids" if ranks_file is None else "text").mapInArrow(pack, "part long, n long, doc_ids array<long>, ids binary")
 
 
 def shard_path(folder: str, shard: int) -> str:
@@ -147,5 +151,5 @@ def write_training_order(sequences: DataFrame, folder: str, key: int = SEED, per
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents and write them as fixed-length sequences in training order."""
-    tokens = encode(read_table(spark, data_dir, "documents"), vocabulary())
-    return write_training_order(pack_sequences(tokens), scratch_path(spark, "training_order"))
+    packed = pack_sequences(read_table(spark, data_dir, "documents"), ranks_file=vocabulary())
+    return write_training_order(packed, scratch_path(spark, "training_order"))

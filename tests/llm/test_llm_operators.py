@@ -248,6 +248,14 @@ def test_token_files_count_and_order_every_token(spark, ranks, tmp_path):
     assert {i for r in order for i in r.doc_ids} == set(expected)
 
 
+def test_texts_are_encoded_and_packed_in_one_python_step(spark, ranks):
+    docs = spark.createDataFrame([(i, text(1 + i % 9), "s") for i in range(200)] + ODD, DOCS).repartition(3).cache()
+    packed = training_order.pack_sequences(docs, length=64, ranks_file=ranks)
+    apart = training_order.pack_sequences(byte_bpe.encode(docs, ranks), length=64)
+    assert packed.orderBy("part", "n").collect() == apart.orderBy("part", "n").collect()
+    assert packed._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 5, 1000, 4097):
         assert sorted(training_order.permute(np.arange(size), size, 3)) == list(range(size))
