@@ -29,6 +29,12 @@ def before_test(start: dt.date, days: int = DAYS_AHEAD):
     return F.date_add("reading_date", days) < F.lit(start)
 
 
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """The latest reading of each aircraft, by ``reading_date`` and then ``sensor_record_id``."""
+    row, place = F.struct(*readings.columns), F.struct("reading_date", "sensor_record_id")
+    return readings.groupBy("aircraft_id").agg(F.max_by(row, place).alias("last")).select("last.*")
+
+
 def rank_aircraft(scored: DataFrame) -> DataFrame:
     """Each aircraft judged by its latest reading, the likeliest to show an anomaly first."""
     latest = scored.groupBy("aircraft_id").agg(F.max(F.struct("reading_date", "sensor_record_id", "probability")).alias("last"))

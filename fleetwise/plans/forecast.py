@@ -70,10 +70,11 @@ def engine_failure_forecast(spark: SparkSession, data_dir: str, report_path: str
     if period is None:
         return spark.createDataFrame([], "aircraft_id string, last_reading_date date, failure_probability double, risk_rank long")
     features, fitted = fitted_forecast(spark, data_dir, period[0])
-    scored = _scored(fitted, features)
-    report = roc_auc(scored.where((F.col("reading_date") >= F.lit(period[0])) & F.col(LABEL).isNotNull()), "probability", LABEL)
-    report.write.parquet(report_path or scratch_path(spark, "forecast_quality"))
-    return ops.rank_aircraft(scored)
+    tested = features.where((F.col("reading_date") >= F.lit(period[0])) & F.col(LABEL).isNotNull())
+    roc_auc(_scored(fitted, tested), "probability", LABEL).write.parquet(report_path or scratch_path(spark, "forecast_quality"))
+    # Scoring costs far more than finding the latest readings, so only those are scored.
+    latest = write_feature_table(ops.latest_readings(features), scratch_path(spark, "latest_readings"))
+    return ops.rank_aircraft(_scored(fitted, latest))
 
 
 def predictive_maintenance_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

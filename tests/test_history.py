@@ -108,6 +108,13 @@ def test_training_never_looks_into_the_test_period(spark):
     assert forecast.test_period(readings.limit(0)) is None
 
 
+def test_aircraft_are_judged_by_their_latest_reading_alone(spark):
+    rows = [("S2", "a", day(3), None, 1.0, None, None, 1), ("S10", "a", day(3), None, 2.0, None, None, 1), ("S9", "a", day(1), None, 3.0, None, None, 0),
+            ("S1", "b", day(0), None, None, None, None, None)]
+    latest = forecast.latest_readings(spark.createDataFrame(rows, READINGS))
+    assert {tuple(r) for r in latest.collect()} == {rows[0], rows[3]} and latest.count() == 2
+
+
 def test_inspections_keep_their_distance_and_avoid_later_events(spark):
     scored = [(f"S{n}", "a", day(n), dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc) + dt.timedelta(days=n), p)
               for n, p in ((0, 0.95), (5, 0.95), (13, 0.95), (14, 0.5), (27, 0.95), (28, 0.35))]
