@@ -69,7 +69,7 @@ i AS (SELECT ac.aircraft_type, (coalesce(next, (SELECT max(open_date) FROM wo))
 r AS (SELECT x.aircraft_type, x.days, count(*)::BIGINT AS at_risk, count(*) FILTER (WHERE i.finished AND i.days = x.days)::BIGINT AS events
       FROM (SELECT DISTINCT aircraft_type, days FROM i WHERE finished) x JOIN i ON i.aircraft_type IS NOT DISTINCT FROM x.aircraft_type AND i.days >= x.days
       GROUP BY ALL)
-SELECT a.aircraft_type, a.days, a.at_risk, a.events, product(1 - b.events::DOUBLE / b.at_risk) AS free_share
+SELECT a.aircraft_type, a.days, a.at_risk, a.events, product(1 - b.events::DOUBLE / b.at_risk ORDER BY b.days) AS free_share
 FROM r a JOIN r b ON a.aircraft_type IS NOT DISTINCT FROM b.aircraft_type AND b.days <= a.days GROUP BY ALL
 """)
 
