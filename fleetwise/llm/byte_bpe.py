@@ -194,29 +194,34 @@ class Encoder:
         starts = split_words(codes, bounds)
         ends = np.append(starts[1:], len(codes))
         hashes = run_hashes(_characters()[1][codes], starts, ends)
-        places = np.searchsorted(self.known, hashes)
-        new = np.flatnonzero(self.known[np.minimum(places, len(self.known) - 1)] != hashes) if len(self.known) else np.arange(len(hashes))
+        # Sorted hashes are looked up several times faster than hashes in the order of the text.
+        order = np.argsort(hashes)
+        ranked = hashes[order]
+        opens = np.concatenate([[True], ranked[1:] != ranked[:-1]])
+        distinct, at = ranked[opens], order[opens]
+        places = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(self.known[np.minimum(places, len(self.known) - 1)] != distinct) if len(self.known) else np.arange(len(distinct))
         if len(new):
-            _, at = np.unique(hashes[new], return_index=True)
-            at = new[at]
-            self._learn([joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())], hashes[at])
-            places = np.searchsorted(self.known, hashes)
-        sizes = self.sizes[places]
-        ids = _gather(self.ids, self.first[places], sizes)
+            at = at[new]
+            self._learn([joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())], distinct[new], places[new])
+            places = np.searchsorted(self.known, distinct)
+        own = np.empty(len(hashes), np.int64)  # each word's place
+        own[order] = places[np.cumsum(opens) - 1]
+        sizes = self.sizes[own]
+        ids = _gather(self.ids, self.first[own], sizes)
         cuts = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, bounds)]
         if len(self.known) > _REMEMBERED_WORDS:
             self._forget()
         return ids, cuts
 
-    def _learn(self, words: list[str], hashes: np.ndarray) -> None:
-        """Take in new words, in the order of their hashes."""
+    def _learn(self, words: list[str], hashes: np.ndarray, at: np.ndarray) -> None:
+        """Take in new words, in the order of their hashes; ``at`` are their places among the known ones."""
         spelled = [word.encode() for word in words]
         ids = [[rank] if (rank := self.vocabulary.ranks.get(data)) is not None else [] for data in spelled]  # a whole entry is never split
         merged = [i for i, own in enumerate(ids) if not own]
         for i, own in zip(merged, replay_merges([spelled[i] for i in merged], self.vocabulary)):
             ids[i] = own
         sizes = np.array([len(own) for own in ids])
-        at = np.searchsorted(self.known, hashes)
         self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(sizes) - sizes)
         self.sizes, self.known = np.insert(self.sizes, at, sizes), np.insert(self.known, at, hashes)
         self.ids = np.concatenate([self.ids, np.array([i for own in ids for i in own], dtype="<u4")])

@@ -227,6 +227,20 @@ def test_encoding_equals_the_library_and_decodes(spark, ranks):
         assert bytes(got[i].decoded).decode() == (t or "")
 
 
+def test_a_repeated_word_is_looked_up_once_per_block(ranks, monkeypatch):
+    encoder, lookups, search = byte_bpe.Encoder(byte_bpe.read_vocabulary(ranks)), [], np.searchsorted
+
+    def searchsorted(items, values, **options):
+        if items is encoder.known:
+            lookups.append(len(values))
+        return search(items, values, **options)
+
+    monkeypatch.setattr(np, "searchsorted", searchsorted)
+    ids, cuts = encoder.encode(["red blue" + " red blue" * 500, " blue"])
+    assert lookups and max(lookups) == 3  # "red", " red" and " blue"
+    assert ids[cuts[1] :].tolist() == ids[cuts[1] - (cuts[2] - cuts[1]) : cuts[1]].tolist()
+
+
 def test_token_files_count_and_order_every_token(spark, ranks, tmp_path):
     rows = [(i, text(1 + i % 9), "s") for i in range(200)] + ODD
     tokens = byte_bpe.encode(spark.createDataFrame(rows, DOCS).repartition(3), ranks)
