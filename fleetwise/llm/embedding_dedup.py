Embedding near-duplicates: let the matrix product give the error bound too

Symptom: grouping near-duplicate embeddings spends most of its CPU time in the Python workers that compare blocks of vectors.
Evidence: of about 110 ms for two blocks of 2,048 vectors the matrix product takes 19 ms; scaling it, building a bound for each pair, comparing the two and listing the open pairs take the rest.
Fix: the bound of a pair is a sum of two terms, each a factor of one vector times a factor of the other, so it goes into two more columns of the product and only the sign is read.
Effect: at 0.6 GB of input CPU 205 -> 232 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 6646 -> 3166 s, shuffle 55.28 -> 55.29 GB, spill 26.31 -> 27.43 GB, read 0.96 -> 0.96 GB, longest task 94 -> 97 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 0.6 GB of input CPU 212 -> 192 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -30,21 +30,26 @@ def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def linked_pairs(a: np.ndarray, b: np.ndarray, at_least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of rows of ``a`` and ``b`` whose cosine, in double precision, is ``at_least`` that.
 
-    For unit vectors the int8 product is off by at most ``ea + eb + ea * eb``,
+    For unit vectors the scaled int8 product is off by at most ``ea + eb + ea * eb``,
     where ``ea`` and ``eb`` are the lengths that rounding lost.  Pairs that
     can't reach the threshold within that bound are settled; the rest are
     computed anew from the full vectors.
+
+    With the scales ``sa`` and ``sb``, a pair stays open if
+    ``sa * sb * product + ea + eb * (1 + ea) >= at_least``.  Divided by
+    ``sa * sb``, all but the product is a sum of two terms, each a factor of
+    the one row times a factor of the other.  They stand in two more columns,
+    so the matrix product gives the whole difference and only its sign is read.
     """
     length_a, length_b = np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1)
     qa, sa, ea = quantise(a / length_a[:, None])
     qb, sb, eb = quantise(b / length_b[:, None])
-    right = qb.T.astype(np.float32)  # sums of int8 products are exact in float32 up to 1040 dimensions; more get a margin
-    margin = 1e-6 * max(1, a.shape[1] / 1024)
+    margin = 5e-7 * (a.shape[1] + 4)  # more than float32 sums of so many terms can be off
+    left = np.column_stack([qa, (ea + margin - at_least) / sa, (1 + ea) / sa]).astype(np.float32)
+    right = np.column_stack([qb, 1 / sb, eb / sb]).astype(np.float32).T
     for start in range(0, len(a), _ROWS_AT_ONCE):
-        rows = slice(start, start + _ROWS_AT_ONCE)
-        about = (qa[rows].astype(np.float32) @ right) * (sa[rows, None] * sb[None, :]).astype(np.float32)
-        bound = ea[rows, None] + eb[None, :] * (1 + ea[rows, None]) + margin
-        i, j = np.nonzero(about >= (at_least - bound).astype(np.float32) - np.float32(1e-6))
+        open_pairs = np.flatnonzero(left[start : start + _ROWS_AT_ONCE] @ right >= 0)
+        i, j = np.divmod(open_pairs, len(b))
         for k in range(0, len(i), _PAIRS_AT_ONCE):
             x, y = i[k : k + _PAIRS_AT_ONCE] + start, j[k : k + _PAIRS_AT_ONCE]
             close = np.einsum("ij,ij->i", a[x], b[y]) / (length_a[x] * length_b[y]) >= at_least

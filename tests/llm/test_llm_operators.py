@@ -160,6 +160,24 @@ def test_vectors_equal_brute_force(spark):
     assert got == {i: (len(linked[i]), expected[i]) for i in vectors} | {i: (0, i) for i, _ in odd}
 
 
+@pytest.mark.parametrize("width", [1, 2, 64, 3000])
+def test_linked_pairs_close_to_the_threshold(width):
+    """Pairs whose cosine is a hair above or below the threshold, with dense and sparse vectors of all lengths."""
+    gen = np.random.default_rng(width)
+    a = gen.normal(size=(300, width)) * (gen.random((300, width)) < gen.choice([0.01, 1], size=(300, 1)))
+    a[:, 0] += 0.1
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    across = gen.normal(size=a.shape)
+    across -= np.einsum("ij,ij->i", a, across)[:, None] * a
+    across /= np.linalg.norm(across, axis=1)[:, None] + 1e-300
+    cosine = 0.95 + gen.choice([-1e-3, -1e-9, 1e-9, 1e-3], size=(300, 1))
+    b = (cosine * a + np.sqrt(1 - cosine**2) * across)[: 290] * 10.0 ** gen.integers(-9, 9, size=(290, 1))
+    exact = (a @ b.T) / np.linalg.norm(b, axis=1) >= 0.95
+    found = [(int(i), int(j)) for x, y in embedding_dedup.linked_pairs(a, b, 0.95) for i, j in zip(x, y)]
+    assert found == [(int(i), int(j)) for i, j in zip(*np.nonzero(exact))]
+    assert found
+
+
 def test_license_phrases_and_notices(spark):
     notice = license_scan.NOTICES["bsd"][0]
     rows = [(1, "Under the MIT license, or the Apache-License; MIT LICENSE", "s"), (2, f"{text(5)} {notice.replace('source', 'origin')} {text(5)}", "s"),
