@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import numpy as np
@@ -323,3 +324,35 @@ def test_feature_blocks_span_a_month_of_an_aircraft(spark):
 def test_distinct_readings_stay_spread_over_all_partitions(spark):
     plan = features.blocked_readings(year_of_readings(spark))._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan  # Spark merges the partitions of other shuffles
+
+
+def test_features_look_back_over_short_months_repeats_and_gaps(spark):
+    """Made-up readings, some months with one or none, against a plain loop over each aircraft's readings."""
+    rng = random.Random(11)
+    value = lambda: rng.choice([None, float("nan"), *(float(rng.randrange(1, 99)) for _ in range(8))])
+    rows = [(f"AC{rng.randrange(6)}", dt.date(2023, 1, 1) + dt.timedelta(days=rng.randrange(900)), f"S{i:03d}", value(), value(), value(), i % 2)
+            for i in range(260)]
+    df = spark.createDataFrame(rows + rows[::3] + rows[::5], "aircraft_id string, reading_date date, sensor_record_id string, egt_celsius double, "
+                                                             "vibration_ips double, oil_pressure_psi double, anomaly_flag int")
+    known = lambda x: x is not None and x == x
+    want = {}
+    for aircraft in {r[0] for r in rows}:
+        own = sorted((r for r in rows if r[0] == aircraft), key=lambda r: r[1:3])
+        for k, r in enumerate(own):
+            last = [[x[c] for x in own[max(0, k - 4) : k + 1] if known(x[c])] for c in (3, 4, 5)]
+            step = r[3] - own[k - 1][3] if k and known(r[3]) and known(own[k - 1][3]) else 0.0
+            want[r[2]] = [sum(x) / len(x) if x else None for x in last] + [step]
+    got = features.sensor_features(df).collect()
+    assert len(got) == len(rows)
+    assert {r.sensor_record_id: [r.rolling_avg_egt, r.rolling_avg_vibration, r.rolling_avg_oil, r.egt_trend] for r in got} == want
+
+
+def test_readings_are_sorted_once_for_their_features(spark):
+    """Dropping repeats and all windows share one order, and the kept blocks hold no windowed sums."""
+    readings = year_of_readings(spark).withColumn("aircraft_id", F.concat(F.lit("AC"), F.expr("int(right(sensor_record_id, 1)) % 3")))
+    plan = features.sensor_features(readings)._jdf.queryExecution().executedPlan()
+    rows = plan.toString().split("InMemoryRelation [")[1]
+    assert "_s_egt_celsius" not in rows.split("]")[0]
+    built = rows.split("Initial Plan")[1].split("Exchange")[0]
+    assert built.count("+- Sort [") == 1 and "HashAggregate" not in built
+    assert "Sort [" not in plan.toString().split("InMemoryTableScan")[0]
