@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwise.sources.csv import csv_scan_typed
@@ -38,15 +38,15 @@ def save_tables(tables: Mapping[str, DataFrame], database: str, location: str |
 def load_raw_tables(spark: SparkSession, csv_paths: Mapping[str, str], database: str,
                     location: str | None = None) -> DataFrame:
     """Read each table's CSV with its declared schema (stopping on malformed
-    rows), store it as a catalog table and report the rows now stored."""
+    rows), store it as a catalog table and report the rows stored, which are
+    counted while they are written."""
     create_database(spark, database)
-    save_tables({name: csv_scan_typed(spark, path, name) for name, path in csv_paths.items()}, database, location)
-    out = None
-    for name in csv_paths:
-        c = spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("total_rows")) \
-                 .select(F.lit(name).alias("table_name"), "total_rows")
-        out = c if out is None else out.unionByName(c)
-    return out
+    stored = {name: Observation() for name in csv_paths}
+    total_rows = F.count(F.lit(1)).alias("total_rows")
+    save_tables({name: csv_scan_typed(spark, path, name).observe(stored[name], total_rows)
+                 for name, path in csv_paths.items()}, database, location)
+    return spark.createDataFrame([(name, rows.get["total_rows"]) for name, rows in stored.items()],
+                                 "table_name string, total_rows bigint")
 
 
 def catalog_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> None:

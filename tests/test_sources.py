@@ -17,7 +17,7 @@ from conftest import sf_dir
 from fleetwise.operators.measures import numeric_only_sum
 from fleetwise.operators.merge import merge_work_orders
 from fleetwise.plans.cleaning import merge_export
-from fleetwise.schemas import TECHNICIANS_RAW, WORK_ORDERS_CLEAN, WORK_ORDERS_RAW
+from fleetwise.schemas import RAW_SCHEMAS, TECHNICIANS_RAW, WORK_ORDERS_CLEAN, WORK_ORDERS_RAW
 from fleetwise.sources import versioned
 from fleetwise.sources.catalog import load_raw_tables
 from fleetwise.sources.csv import csv_scan_inferred, csv_scan_typed, csv_sink
@@ -88,6 +88,17 @@ def test_load_raw_tables_replaces_tables(spark):
         assert [(r.table_name, r.total_rows) for r in counts] == [("technicians", 1)]
 
 
+def test_stored_rows_are_counted_while_they_are_written(spark, tmp_path):
+    header = "technician_id,name,grade,mro_base,annual_salary_inr,license_type,years_experience,is_active\n"
+    row = "TEC000001,A,L1,B,1.00,Cat A,3,True\n"  # made up, and in the file three times
+    for name, text in {"technicians": header + 3 * row + ",,,,,,,\n", "parts_inventory": ",".join(RAW_SCHEMAS["parts_inventory"].names) + "\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    counts = load_raw_tables(spark, {n: str(tmp_path / f"{n}.csv") for n in ("technicians", "parts_inventory")}, "fleetwise_test_counts", str(tmp_path / "db"))
+    assert {r.table_name: r.total_rows for r in counts.collect()} == {"technicians": 4, "parts_inventory": 0}
+    assert spark.table("fleetwise_test_counts.technicians").count() == 4
+    assert counts.inputFiles() == []  # the tables are not read again
+
+
 def _wo(spark, rows):
     base = {f.name: None for f in WORK_ORDERS_RAW.fields}
     return spark.createDataFrame([Row(**{**base, **r}) for r in rows], WORK_ORDERS_RAW)
