@@ -31,11 +31,14 @@ def needs_whole_files(spark: SparkSession, path: str) -> bool:
     """Whether a CSV can't be cut at its line breaks, as some stand inside a field.
 
     The line in which such a field starts has an odd number of quotes.  Lines
-    of blanks count too, as only the reader of whole files keeps them.
+    of blanks count too, as only the reader of whole files keeps them.  Most
+    lines have no quote but a comma, so two plain searches settle them.
     """
     line = F.col("value")
     quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-    return not spark.read.text(path).where((quotes % 2 == 1) | line.rlike(r"^\s+$")).isEmpty()
+    open_field = line.contains('"') & (quotes % 2 == 1)
+    blank = ~line.contains(",") & line.rlike(r"^\s+$")
+    return not spark.read.text(path).where(open_field | blank).isEmpty()
 
 
 def csv_scan_typed(spark: SparkSession, path: str, table: str | StructType, multi_line: bool | None = None) -> DataFrame:

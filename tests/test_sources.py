@@ -20,7 +20,7 @@ from fleetwise.plans.cleaning import merge_export
 from fleetwise.schemas import RAW_SCHEMAS, TECHNICIANS_RAW, WORK_ORDERS_CLEAN, WORK_ORDERS_RAW
 from fleetwise.sources import versioned
 from fleetwise.sources.catalog import load_raw_tables
-from fleetwise.sources.csv import csv_scan_inferred, csv_scan_typed, csv_sink
+from fleetwise.sources.csv import csv_scan_inferred, csv_scan_typed, csv_sink, needs_whole_files
 from fleetwise.sources.tables import read_table
 
 
@@ -142,6 +142,13 @@ def test_merge_touches_only_the_ranges_of_its_ids(spark, tmp_path):
     assert same.count() == 6
 
 
+@pytest.mark.parametrize("text, whole", [  # made-up lines: quotes in pairs or not, and blanks
+    ('1,"x"\n', False), ('1,"x\ny"\n', True), ('"x""\n', True), ("1, \n", False), ("\n", False), ("  \n", True), ("\t\n", True), ("", False)])
+def test_line_breaks_in_fields_and_blank_lines_need_whole_files(spark, tmp_path, text, whole):
+    (tmp_path / "notes.csv").write_text("id,note\n1,a\n" + text)
+    assert needs_whole_files(spark, str(tmp_path / "notes.csv")) is whole
+
+
 def test_standard_csv_round_trip(spark, tmp_path):
     # Made-up values with everything that CSV has to quote.
     values = ['plain', 'say "yes"', "a,b", "back\\slash", '\\"', "line\nbreak", " blanks ", '""', "", None]
